@@ -7,10 +7,14 @@ scheduler, a notebook or the command line can run any job by name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import ingest, validation
 from ..operators import performance as perf
-from ..sources.tables import FleetTables
+from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
+from ..sources.tables import FleetTables, read_table, table_path
 
 
 def _tables(spark: SparkSession, root: str) -> FleetTables:
@@ -50,3 +54,66 @@ def qr_aliases(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_performance(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return perf.vehicle_performance(t.ride_history, t.deployment_history, t.pickup_history)
+
+
+# Feed loading: validation, deduplication, duplicate log and QR registry.
+
+def _classified(t: FleetTables, spec: FeedSpec, extra_keys: DataFrame | None = None) -> DataFrame:
+    loaded = t.spark.read.parquet(table_path(t.root, spec.history_table)).select(spec.key)
+    if extra_keys is not None:
+        loaded = loaded.unionByName(extra_keys.select(spec.key))
+    feed = t.spark.read.parquet(table_path(t.root, spec.feed_table))
+    return ingest.classify_lines(feed, loaded, spec)
+
+
+def ingest_rides(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.typed_rows(_classified(_tables(spark, root), RIDE), RIDE)
+
+
+def ingest_deployments(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.typed_rows(_classified(_tables(spark, root), DEPLOYMENT), DEPLOYMENT)
+
+
+def ingest_pickups(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.typed_rows(_classified(_tables(spark, root), PICKUP), PICKUP)
+
+
+def feed_violations(spark: SparkSession, root: str) -> DataFrame:
+    parts = [
+        validation.feed_violations(read_table(spark, root, spec.feed_table), spec)
+        for spec in (RIDE, DEPLOYMENT, PICKUP)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _verdicts_with_repeats(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    parts = [ingest.batch_verdicts(_classified(t, spec), spec) for spec in (RIDE, DEPLOYMENT, PICKUP)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def batch_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    return _verdicts_with_repeats(spark, root).drop("repeated_in_file")
+
+
+def feed_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.feed_quality_summary(_verdicts_with_repeats(spark, root))
+
+
+def duplicate_log(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    parts = [ingest.duplicate_rows(_classified(t, spec), spec) for spec in (RIDE, DEPLOYMENT, PICKUP)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def qr_registry(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return ingest.updated_registry(t.qr_codes, _classified(t, PICKUP))
+
+
+def replay_ride_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate-log rows of staging the whole ride feed again after it was loaded."""
+    t = _tables(spark, root)
+    first_pass = ingest.typed_rows(_classified(t, RIDE), RIDE)
+    second = _classified(t, RIDE, extra_keys=first_pass)
+    return ingest.duplicate_rows(second, RIDE, run_suffix="#2")
