@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ingest, validation
+from ..operators import dashboard, ingest, validation
 from ..operators import performance as perf
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
 from ..sources.tables import FleetTables, read_table, table_path
@@ -117,3 +117,48 @@ def replay_ride_feed(spark: SparkSession, root: str) -> DataFrame:
     first_pass = ingest.typed_rows(_classified(t, RIDE), RIDE)
     second = _classified(t, RIDE, extra_keys=first_pass)
     return ingest.duplicate_rows(second, RIDE, run_suffix="#2")
+
+
+# Dashboard tables.
+
+# Default dashboard window: one week of March 2021, half-open, in UTC.
+BI_WINDOW_START = "2021-03-15T00:00:00Z"
+BI_WINDOW_END = "2021-03-22T00:00:00Z"
+
+
+def _bi(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return dashboard.performance_for_bi(t.ride_history, t.deployment_history)
+
+
+def performance_for_bi(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.register_bi_view(_bi(spark, root))
+
+
+def filter_bi(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.filter_bi(_bi(spark, root), BI_WINDOW_START, BI_WINDOW_END)
+
+
+def cycle_numbers(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return dashboard.cycle_numbers(t.ride_history, t.deployment_history)
+
+
+def vehicle_usage(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.vehicle_usage(_bi(spark, root))
+
+
+def cycle_usage(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.cycle_usage(_bi(spark, root))
+
+
+def usage_history(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.usage_history(_bi(spark, root))
+
+
+def ride_segments(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.ride_segments(_bi(spark, root))
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.data_quality_report(_bi(spark, root))
