@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, ingest, validation
+from ..operators import dashboard, ingest, lookup, validation
 from ..operators import performance as perf
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
 from ..sources.tables import FleetTables, read_table, table_path
@@ -162,3 +162,39 @@ def ride_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.data_quality_report(_bi(spark, root))
+
+
+# Bulk lookups.
+
+def classify_keys(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.classify_keys(_tables(spark, root).lookup_requests)
+
+
+def _lookup_table(t: FleetTables) -> DataFrame:
+    return perf.vehicle_performance(t.ride_history, t.deployment_history, t.pickup_history)
+
+
+def lookup_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return lookup.lookup_performance(t.lookup_requests, _lookup_table(t))
+
+
+def resolve_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return lookup.resolve_vehicles(t.lookup_requests, t.qr_codes)
+
+
+def lookup_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    requests = t.lookup_requests
+    return lookup.lookup_status_counts(
+        requests,
+        lookup.lookup_performance(requests, _lookup_table(t)),
+        lookup.resolve_vehicles(requests, t.qr_codes),
+    )
+
+
+def report_summaries(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    answers = lookup.resolve_vehicles(t.lookup_requests, t.qr_codes)
+    return lookup.report_summaries(answers, _bi(spark, root))
