@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, ingest, lookup, validation
+from ..operators import dashboard, ingest, lookup, timeline, validation
 from ..operators import performance as perf
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
 from ..sources.tables import FleetTables, read_table, table_path
@@ -198,3 +198,50 @@ def report_summaries(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     answers = lookup.resolve_vehicles(t.lookup_requests, t.qr_codes)
     return lookup.report_summaries(answers, _bi(spark, root))
+
+
+# Event timeline and quality checks on the raw feeds.
+
+def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    t = _tables(spark, root)
+    return t.ride_feed, t.deployment_feed, t.pickup_feed
+
+
+def status_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.status_timeline(*_feeds(spark, root))
+
+
+def timeline_tail(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.timeline_tail(*_feeds(spark, root))
+
+
+def ride_kms_and_mins(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.ride_kms_and_mins(_tables(spark, root).ride_feed)
+
+
+def offending_rides(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.offending_rides(timeline_tail(spark, root))
+
+
+def offender_counts(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.offender_counts(offending_rides(spark, root))
+
+
+def last_cycle_offenders(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.last_cycle_offenders(offending_rides(spark, root))
+
+
+def rides_without_amount(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.rides_without_amount(timeline_tail(spark, root))
+
+
+def missing_amount_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.missing_amount_overlap(timeline_tail(spark, root))
+
+
+def pricing_points(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.pricing_points(timeline_tail(spark, root))
+
+
+def rides_ending_after_pickup(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.rides_ending_after_pickup(status_timeline(spark, root))
