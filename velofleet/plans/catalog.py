@@ -11,7 +11,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, ingest, lookup, timeline, validation
+from ..operators import dashboard, ingest, lookup, profile, timeline, validation
+from ..operators import rides as rides_ops
 from ..operators import performance as perf
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
 from ..sources.tables import FleetTables, read_table, table_path
@@ -245,3 +246,73 @@ def pricing_points(spark: SparkSession, root: str) -> DataFrame:
 
 def rides_ending_after_pickup(spark: SparkSession, root: str) -> DataFrame:
     return timeline.rides_ending_after_pickup(status_timeline(spark, root))
+
+
+# Per-ride measures, coverage and pricing.
+
+def ride_distance(spark: SparkSession, root: str) -> DataFrame:
+    return rides_ops.ride_distance(_tables(spark, root).ride_history)
+
+
+def ride_duration(spark: SparkSession, root: str) -> DataFrame:
+    return rides_ops.ride_duration(_tables(spark, root).ride_history)
+
+
+def service_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return rides_ops.service_coverage(t.ride_history, t.deployment_history, t.pickup_history)
+
+
+def pricing_model(spark: SparkSession, root: str) -> DataFrame:
+    return rides_ops.pricing_model(_tables(spark, root).ride_history)
+
+
+# Profiles.
+
+def column_info(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profile.column_info({
+        "ride_history": t.ride_history,
+        "deployment_history": t.deployment_history,
+        "pickup_history": t.pickup_history,
+    })
+
+
+def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    return profile.describe_numeric(_tables(spark, root).ride_history)
+
+
+def approx_describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    return profile.approx_describe_numeric(_tables(spark, root).ride_history)
+
+
+def _feed_specs(spark: SparkSession, root: str) -> list[tuple[DataFrame, FeedSpec]]:
+    return [(read_table(spark, root, s.feed_table), s) for s in (RIDE, DEPLOYMENT, PICKUP)]
+
+
+def describe_text(spark: SparkSession, root: str) -> DataFrame:
+    return profile.describe_text(_feed_specs(spark, root))
+
+
+def length_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.length_profile(_feed_specs(spark, root))
+
+
+def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.distinct_counts(_tables(spark, root).ride_history)
+
+
+def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.approx_distinct_counts(_tables(spark, root).ride_history)
+
+
+def qr_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    return profile.qr_cardinality(_tables(spark, root).pickup_history)
+
+
+def qr_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.qr_conflicts(_tables(spark, root).pickup_history)
+
+
+def preview(spark: SparkSession, root: str) -> DataFrame:
+    return profile.preview(_tables(spark, root).ride_history)
