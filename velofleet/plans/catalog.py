@@ -15,7 +15,10 @@ from ..operators import dashboard, ingest, lookup, profile, timeline, validation
 from ..operators import rides as rides_ops
 from ..operators import performance as perf
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
+from ..session import new_work_dir
+from ..sources import csv_feed
 from ..sources.tables import FleetTables, read_table, table_path
+from . import refresh as refresh_plan
 
 
 def _tables(spark: SparkSession, root: str) -> FleetTables:
@@ -316,3 +319,36 @@ def qr_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
     return profile.preview(_tables(spark, root).ride_history)
+
+
+# Jobs that write tables: CSV export, the refresh pipeline and the dashboard table. Each
+# call writes below a fresh folder of the scratch root and returns what it wrote.
+
+def feed_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "ride-csv")
+    csv_feed.write_feed_files(read_table(spark, root, RIDE.feed_table), RIDE, out)
+    return csv_feed.read_feed_files(spark, out, RIDE)
+
+
+def inferred_feed_schema(spark: SparkSession, root: str) -> DataFrame:
+    parts = []
+    for spec in (RIDE, DEPLOYMENT, PICKUP):
+        out = new_work_dir(spark, f"{spec.name}-csv")
+        csv_feed.write_feed_files(read_table(spark, root, spec.feed_table), spec, out)
+        inferred = csv_feed.read_inferred(spark, f"{out}/files").drop("src_file")
+        parts.append(csv_feed.schema_rows(spark, inferred, spec.feed_table))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_fleet(spark: SparkSession, root: str) -> DataFrame:
+    store_root = new_work_dir(spark, "refresh")
+    refresh_plan.refresh(spark, root, store_root)
+    return spark.read.parquet(f"{store_root}/performance")
+
+
+def bi_table_refresh(spark: SparkSession, root: str) -> DataFrame:
+    store_root = new_work_dir(spark, "bi-refresh")
+    refresh_plan.refresh(
+        spark, root, store_root, feeds=("deployment", "ride"), rebuild=("performance_for_bi",)
+    )
+    return spark.read.parquet(f"{store_root}/performance_for_bi")
