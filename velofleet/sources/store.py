@@ -37,7 +37,7 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -64,7 +64,7 @@ class FleetStore:
         return "/".join([self.root, *parts])
 
     def _read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
