@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,15 +27,17 @@ def haversine(
 ) -> Column:
     """Great-circle distance between two points given in degrees; NULL if any is NULL.
 
-    ``h`` is capped at 1 with an explicit ``when`` so that a NULL stays NULL (``least(1,
-    NULL)`` would return 1 and turn a missing coordinate into half the circumference).
+    ``h`` (capped at 1) is referenced once: ``asin`` of a value above 1 is NaN, which
+    ``nanvl`` replaces by ``asin(1)``, while a NULL stays NULL. Capping with ``least(h, 1)``
+    would turn a missing coordinate into half the circumference, and a ``when`` would
+    evaluate the whole expression twice.
     """
     phi1, phi2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dphi = phi2 - phi1
     dlmb = F.radians(_col(lng2)) - F.radians(_col(lng1))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    h = F.when(h > 1, F.lit(1.0)).otherwise(h)
-    return F.lit(2.0 * radius) * F.asin(F.sqrt(h))
+    central = F.nanvl(F.asin(F.sqrt(h)), F.lit(math.pi / 2))
+    return F.lit(2.0 * radius) * central
 
 
 def ride_distance_meters(prefix: str = "") -> Column:

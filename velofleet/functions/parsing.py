@@ -18,7 +18,6 @@ TIME_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(\.[0-9]{1,9})?( UTC|Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-_HAS_ZONE = r"( UTC|Z|[+-][0-9]{2}:[0-9]{2})$"
 
 # Shape of a plain decimal number: optional sign, digits with an optional point, optional
 # exponent. Commas, currency signs and words such as N/A do not match.
@@ -36,10 +35,18 @@ def time_has_shape(c: str | Column) -> Column:
 def parse_time(c: str | Column) -> Column:
     """Timestamp of a well-shaped feed time, else NULL. Times without a zone are UTC."""
     c = _col(c)
-    zoned = F.when(c.rlike(_HAS_ZONE), c).otherwise(F.concat(c, F.lit("Z")))
+    zoned = F.when(has_zone(c), c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(TIME_SHAPE), zoned.try_cast(T.TimestampType()))
 
 
+def has_zone(c: Column) -> Column:
+    """Whether a well-shaped time ends in a zone: `` UTC``, ``Z`` or ``+hh:mm``/``-hh:mm``.
+
+    Plain suffix tests: cheaper than a second regular expression per value.
+    """
+    return c.endswith("Z") | c.endswith(" UTC") | F.substring(c, -6, 1).isin("+", "-")
+
+
 def number_has_shape(c: str | Column) -> Column:
     return _col(c).rlike(NUMBER_SHAPE)
 

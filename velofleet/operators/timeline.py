@@ -38,52 +38,63 @@ def usable_lines(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     return feed.where(key.isNotNull() & (key != F.lit(spec.key)))
 
 
+def _parsed_rides(ride_feed: DataFrame) -> DataFrame:
+    """Usable ride lines with times, amount and coordinates parsed once, into columns.
+
+    Measures are computed from these columns in a later projection, so each value is parsed
+    once per line rather than once per use (or once per event after the explode).
+    """
+    coords = ("start_lat", "start_lng", "end_lat", "end_lng")
+    parsed = usable_lines(ride_feed, RIDE).select(
+        "src_file", F.col("line_no").cast("long").alias("line_no"), "ride_id", "vehicle_id",
+        parse_time("time_ride_start").alias("_t1"), parse_time("time_ride_end").alias("_t2"),
+        parse_number("gross_amount").alias("gross_amount"),
+        *[parse_number(c).alias(f"_{c}") for c in coords],
+    )
+    return parsed.withColumn(
+        "kms", haversine(*[f"_{c}" for c in coords], radius=MEAN_EARTH_RADIUS_KM)
+    ).withColumn("mins", clock_minutes("_t1", "_t2")).drop(*[f"_{c}" for c in coords])
+
+
 def ride_kms_and_mins(ride_feed: DataFrame) -> DataFrame:
     """Exploration measures of raw ride lines: kilometres on raw coordinates (0 kept) and
     minutes from the clock part of the duration."""
-    lines = usable_lines(ride_feed, RIDE)
-    coords = [parse_number(c) for c in ("start_lat", "start_lng", "end_lat", "end_lng")]
-    return lines.select(
-        "src_file", F.col("line_no").cast("long").alias("line_no"), "ride_id", "vehicle_id",
-        haversine(*coords, radius=MEAN_EARTH_RADIUS_KM).alias("kms"),
-        clock_minutes(parse_time("time_ride_start"), parse_time("time_ride_end")).alias("mins"),
+    return _parsed_rides(ride_feed).select(
+        "src_file", "line_no", "ride_id", "vehicle_id", "kms", "mins"
     )
 
 
-def _events_of(lines: DataFrame, id_col: str, label: str, created: str, resolved: str,
-               extra: list[Column]) -> DataFrame:
+def _events_of(lines: DataFrame, id_col: str, label: str, extra: list[str]) -> DataFrame:
+    """One row per parsed time (``_t1`` start, ``_t2`` end) of each line."""
     pairs = F.array(
-        F.struct(F.lit(f"{label}_start").alias("event"), parse_time(created).alias("ts")),
-        F.struct(F.lit(f"{label}_end").alias("event"), parse_time(resolved).alias("ts")),
+        F.struct(F.lit(f"{label}_start").alias("event"), F.col("_t1").alias("ts")),
+        F.struct(F.lit(f"{label}_end").alias("event"), F.col("_t2").alias("ts")),
     )
     ids = {c: F.lit(None).cast("string") for c in ("deploy_id", "pickup_id", "ride_id")}
     ids[id_col] = F.col("_key")
     exploded = lines.select(
-        "src_file", F.col("line_no").cast("long").alias("line_no"), "vehicle_id",
-        *[v.alias(k) for k, v in ids.items()], *extra, F.inline(pairs),
+        "src_file", "line_no", "vehicle_id", *[v.alias(k) for k, v in ids.items()],
+        *extra, F.inline(pairs),
     )
     return exploded.where(F.col("ts").isNotNull())
 
 
+def _parsed_tasks(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    return usable_lines(feed, spec).select(
+        "src_file", F.col("line_no").cast("long").alias("line_no"), "vehicle_id",
+        F.col(spec.key).alias("_key"),
+        parse_time("time_task_created").alias("_t1"), parse_time("time_task_resolved").alias("_t2"),
+        *[F.lit(None).cast("double").alias(c) for c in ("gross_amount", "kms", "mins")],
+    )
+
+
 def timeline_events(ride_feed: DataFrame, deployment_feed: DataFrame, pickup_feed: DataFrame) -> DataFrame:
     """All start and end events of the raw feeds, without status."""
-    no_measures = [F.lit(None).cast("double").alias(c) for c in ("gross_amount", "kms", "mins")]
-    rides = usable_lines(ride_feed, RIDE).withColumn("_key", F.col("ride_id"))
-    ride_measures = [
-        parse_number("gross_amount").alias("gross_amount"),
-        haversine(
-            *[parse_number(c) for c in ("start_lat", "start_lng", "end_lat", "end_lng")],
-            radius=MEAN_EARTH_RADIUS_KM,
-        ).alias("kms"),
-        clock_minutes(parse_time("time_ride_start"), parse_time("time_ride_end")).alias("mins"),
-    ]
-    ride_events = _events_of(rides, "ride_id", "ride", "time_ride_start", "time_ride_end", ride_measures)
-    deploys = usable_lines(deployment_feed, DEPLOYMENT).withColumn("_key", F.col("task_id"))
-    deploy_events = _events_of(deploys, "deploy_id", "deploy", "time_task_created",
-                               "time_task_resolved", no_measures)
-    pickups = usable_lines(pickup_feed, PICKUP).withColumn("_key", F.col("task_id"))
-    pickup_events = _events_of(pickups, "pickup_id", "pickup", "time_task_created",
-                               "time_task_resolved", no_measures)
+    measures = ["gross_amount", "kms", "mins"]
+    rides = _parsed_rides(ride_feed).withColumnRenamed("ride_id", "_key")
+    ride_events = _events_of(rides, "ride_id", "ride", measures)
+    deploy_events = _events_of(_parsed_tasks(deployment_feed, DEPLOYMENT), "deploy_id", "deploy", measures)
+    pickup_events = _events_of(_parsed_tasks(pickup_feed, PICKUP), "pickup_id", "pickup", measures)
     return ride_events.unionByName(deploy_events).unionByName(pickup_events).select(*EVENT_COLUMNS)
 
 

@@ -29,19 +29,50 @@ def is_null_key(spec: FeedSpec) -> Column:
     return F.col(spec.key).isNull()
 
 
+def _shape_col(c: str) -> str:
+    return f"_shape_{c}"
+
+
+def _parsed_col(c: str) -> str:
+    return f"_parsed_{c}"
+
+
 def _cast_failures(spec: FeedSpec) -> list[tuple[Column, str, str]]:
+    """Cast checks over precomputed per-column shape flags and parsed values."""
     checks = []
     for c in spec.columns:
         col = F.col(c)
         if c in spec.time_columns:
-            shaped = col.rlike(TIME_SHAPE)
+            shaped = F.col(_shape_col(c))
             checks.append((col.isNotNull() & ~shaped, "time_format", c))
-            checks.append((shaped & parse_time(col).isNull(), "time_overflow", c))
+            checks.append((shaped & F.col(_parsed_col(c)).isNull(), "time_overflow", c))
         elif c in spec.number_columns:
-            checks.append((col.isNotNull() & ~col.rlike(NUMBER_SHAPE), "number_format", c))
+            checks.append((col.isNotNull() & ~F.col(_shape_col(c)), "number_format", c))
     return checks
 
 
+def _with_checks(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Adds each typed column's shape flag (and parsed time) once, for the rule checks."""
+    extra = []
+    for c in spec.columns:
+        if c in spec.time_columns:
+            extra.append(F.col(c).rlike(TIME_SHAPE).alias(_shape_col(c)))
+            extra.append(parse_time(c).alias(_parsed_col(c)))
+        elif c in spec.number_columns:
+            extra.append(F.col(c).rlike(NUMBER_SHAPE).alias(_shape_col(c)))
+    return lines.select("*", *extra)
+
+
+def _helper_columns(spec: FeedSpec) -> list[str]:
+    cols = []
+    for c in spec.columns:
+        if c in spec.time_columns:
+            cols += [_shape_col(c), _parsed_col(c)]
+        elif c in spec.number_columns:
+            cols.append(_shape_col(c))
+    return cols
+
+
 def rule_checks(spec: FeedSpec) -> list[tuple[Column, str, str]]:
     """(condition, rule, column) in the order the first failure is looked for."""
     checks = _cast_failures(spec)
@@ -71,9 +102,9 @@ def mark_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
         "is_null_key", is_null_key(spec)
     )
     v = F.when(~F.col("is_header") & ~F.col("is_null_key"), first_violation(spec))
-    return marked.withColumn("_v", v).select(
+    return _with_checks(marked, spec).withColumn("_v", v).select(
         "*", F.col("_v.rule").alias("rule"), F.col("_v.column_name").alias("column_name")
-    ).drop("_v")
+    ).drop("_v", *_helper_columns(spec))
 
 
 def feed_violations(lines: DataFrame, spec: FeedSpec) -> DataFrame:
