@@ -57,3 +57,19 @@ def test_approx_distinct_within_five_percent(spark, sf_dir):
         truth = exact.loc[column, "distinct_values"]
         assert abs(row["distinct_values"] - truth) <= 0.05 * truth
         assert (row["distinct_values"] == 0) == (truth == 0)
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_bracketed_quartiles_are_exact(spark, root_name, sf_dir, odd_dir):
+    root = sf_dir if root_name == "sf0.01" else odd_dir
+    con = duck(root)
+    long = profile.ride_measures(catalog._tables(spark, root).ride_history)
+    # A tiny group limit and a coarse sketch force the bracket path for every measure.
+    summary = profile.exact_summary(long, ["measure"], in_memory_limit=0)
+    got = {r["measure"]: r for r in summary.collect()}
+    forced = profile.exact_quartiles(long, ["measure"], small_group=10, accuracy=500).collect()
+    expected = con.execute(profile.DESCRIBE_NUMERIC_SQL).fetchdf().set_index("measure")
+    for r in forced:
+        name = {0.25: "q25", 0.5: "q50", 0.75: "q75"}[r["p"]]
+        assert r["q"] == pytest.approx(expected.loc[r["measure"], name], rel=1e-12, abs=1e-12)
+        assert got[r["measure"]][name] == pytest.approx(expected.loc[r["measure"], name], rel=1e-12, abs=1e-12)

@@ -4,9 +4,10 @@ Profiles are computed as aggregations over an unpivoted ``(group, value)`` view,
 statistic is one distributed pass with map-side partial aggregation; nothing is collected
 to the driver except the table layouts, which are metadata.
 
-Exact quartiles (:func:`describe_numeric`) keep one counter per distinct value of a
-measure; for very large tables :func:`approx_describe_numeric` uses mergeable quantile
-sketches with a rank error of at most ``1 / accuracy`` instead.
+Exact quartiles (:func:`exact_quartiles`) rank only the values inside a narrow bracket found
+with a quantile sketch, so no group is ever held whole by one task; quartiles of lengths,
+which take few distinct values, use Spark's exact ``percentile``.
+:func:`approx_describe_numeric` stops at the sketch.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from ..schemas import FeedSpec
 QUARTILES = (0.25, 0.5, 0.75)
 NUMERIC_MEASURES = ("start_lat", "start_lng", "end_lat", "end_lng", "gross_amount", "duration_hours")
 APPROX_ACCURACY = 10_000
+# Largest group whose exact quartiles are computed by merging value counts in one task.
+IN_MEMORY_QUANTILE_LIMIT = 5_000_000
 
 
 def _unpivot(df: DataFrame, group_cols: Sequence[Column], value_cols: Mapping[str, Column],
@@ -79,11 +82,98 @@ def ride_measures(rides: DataFrame) -> DataFrame:
     return _unpivot(rides, [], cols)
 
 
+def exact_quartiles(
+    long: DataFrame, group: Sequence[str], probs: Sequence[float] = QUARTILES,
+    accuracy: int = 100_000, small_group: int = 200_000,
+) -> DataFrame:
+    """Exact interpolated quantiles per group without holding a group in one task.
+
+    Quantile ``p`` of ``n`` sorted values sits at position ``p (n - 1)``, between the values
+    of 0-based ranks ``i = floor(p (n - 1))`` and ``i + 1``. Steps, all distributed:
+
+    1. per group: ``n`` and a mergeable quantile sketch (rank error at most ``n / accuracy``)
+       giving a value bracket around each target rank, widened by a safety margin;
+    2. per (group, p): the number of values below the bracket;
+    3. only values inside the bracket (about ``8 n / accuracy`` of them) are ranked.
+
+    Groups of at most ``small_group`` values skip the sketch and rank all their values. A
+    bracket that misses its target raises an error instead of returning a wrong value.
+    """
+    v = F.col("value")
+    margin = 4.0 / accuracy
+    grid = sorted({max(0.0, p - margin) for p in probs} | {min(1.0, p + margin) for p in probs})
+    stats = long.where(v.isNotNull()).groupBy(*group).agg(
+        F.count(v).alias("_n"), F.percentile_approx(v, grid, accuracy).alias("_g")
+    )
+    small = F.col("_n") <= small_group
+    per_p = []
+    for p in probs:
+        lo_at, hi_at = grid.index(max(0.0, p - margin)), grid.index(min(1.0, p + margin))
+        pos = F.lit(p) * (F.col("_n") - 1)
+        per_p.append(F.struct(
+            F.lit(p).alias("p"),
+            F.floor(pos).cast("long").alias("i"),
+            (pos - F.floor(pos)).alias("frac"),
+            F.when(small | F.lit(lo_at == 0), F.lit(None)).otherwise(F.col("_g")[lo_at]).alias("lo"),
+            F.when(small | F.lit(hi_at == len(grid) - 1), F.lit(None)).otherwise(F.col("_g")[hi_at]).alias("hi"),
+        ))
+    brackets = stats.select(*group, "_n", F.inline(F.array(*per_p)))
+    # One row per group and probability: small enough to broadcast for any table size.
+    tagged = long.where(v.isNotNull()).join(F.broadcast(brackets), list(group))
+    above_lo = F.col("lo").isNull() | (v >= F.col("lo"))
+    below_hi = F.col("hi").isNull() | (v <= F.col("hi"))
+    keys = [*group, "p"]
+    below = tagged.groupBy(*keys).agg(F.count_if(~above_lo).alias("_below"))
+    inside = tagged.where(above_lo & below_hi).select(*keys, "i", "frac", "_n", "value")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("value")) - 1
+    ranked = inside.join(below, keys).withColumn("_r", rank + F.col("_below"))
+    picked = ranked.where((F.col("_r") == F.col("i")) | (F.col("_r") == F.col("i") + 1))
+    result = picked.groupBy(*keys).agg(
+        F.max(F.when(F.col("_r") == F.col("i"), v)).alias("_a"),
+        F.max(F.when(F.col("_r") == F.col("i") + 1, v)).alias("_b"),
+        F.first("frac").alias("frac"), F.first("_n").alias("_n"),
+    )
+    missed = F.col("_a").isNull() | (F.col("_b").isNull() & (F.col("frac") > 0))
+    checked = F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank"))).otherwise(
+        F.col("_a") + F.col("frac") * (F.coalesce(F.col("_b"), F.col("_a")) - F.col("_a"))
+    )
+    return result.select(*group, "p", checked.cast("double").alias("q"))
+
+
+def _summary_with_exact_quartiles(long: DataFrame, group: Sequence[str]) -> DataFrame:
+    v = F.col("value")
+    moments = long.groupBy(*group).agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
+    )
+    q = exact_quartiles(long, group).groupBy(*group).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name)
+          for p, name in zip(QUARTILES, ("q25", "q50", "q75"))]
+    )
+    return moments.join(q, list(group), "left").select(
+        *group, "count", "mean", "stddev", "min", "q25", "q50", "q75", "max"
+    )
+
+
+def exact_summary(long: DataFrame, group: Sequence[str],
+                  in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
+    """Moments and exact quartiles per group of ``(group..., value)`` rows.
+
+    Spark's exact ``percentile`` merges each group's value counts in one task, so it is used
+    only while the largest group has at most ``in_memory_limit`` values (one small counting
+    job decides); larger groups go through :func:`exact_quartiles`.
+    """
+    largest = (
+        long.groupBy(*group).agg(F.count("value").alias("n")).agg(F.max("n")).first()[0] or 0
+    )
+    if largest <= in_memory_limit:
+        return _numeric_summary(long, group, F.percentile(F.col("value"), list(QUARTILES)))
+    return _summary_with_exact_quartiles(long, group)
+
+
 def describe_numeric(rides: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per measure."""
-    return _numeric_summary(
-        ride_measures(rides), ["measure"], F.percentile(F.col("value"), list(QUARTILES))
-    )
+    return exact_summary(ride_measures(rides), ["measure"])
 
 
 def approx_describe_numeric(rides: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
