@@ -133,3 +133,24 @@ def test_csv_roundtrip_keeps_odd_text(spark):
     csv_feed.write_feed_files(feed, RIDE, out)
     back = csv_feed.read_feed_files(spark, out, RIDE)
     assert _rows(back) == _rows(feed.select(*back.columns))
+
+
+def test_delivered_csv_files_become_feed_lines(spark):
+    from velofleet.sources import csv_feed
+
+    folder = tempfile.mkdtemp(prefix="delivered-")
+    # Made-up delivered files for the test: a header, a quoted comma, an empty text, a NULL.
+    with open(f"{folder}/deployments_a.csv", "w") as f:
+        f.write("task_id,vehicle_id,time_task_created,time_task_resolved\n")
+        f.write('T1,"V,1",2021-04-01 10:00:00 UTC,\n')
+        f.write('T2,"",2021-04-01 11:00:00 UTC,2021-04-01 12:00:00 UTC\n')
+    with open(f"{folder}/deployments_b.csv", "w") as f:
+        f.write("T3,V3,x,y\n")
+    got = csv_feed.read_delivered_files(spark, folder, DEPLOYMENT).orderBy("src_file", "line_no").collect()
+    assert [(r["src_file"], r["line_no"], r["task_id"], r["vehicle_id"], r["time_task_resolved"]) for r in got] == [
+        ("deployments_a.csv", 1, "task_id", "vehicle_id", "time_task_resolved"),
+        ("deployments_a.csv", 2, "T1", "V,1", None),
+        ("deployments_a.csv", 3, "T2", "", "2021-04-01 12:00:00 UTC"),
+        ("deployments_b.csv", 1, "T3", "V3", "y"),
+    ]
+    assert all(r["delivered_at"] is not None for r in got)

@@ -4,9 +4,10 @@
     python -m velofleet <job> <table_root> [--out PATH] [--show N] [--master URL]
 
 Without ``--out`` the first ``--show`` rows are printed; with it the result is written as
-Parquet. ``refresh`` runs the whole pipeline into a store folder:
+Parquet. ``refresh`` runs the whole pipeline into a store folder, taking feed lines from the
+feed tables or, with ``--csv-<feed> FOLDER``, from delivered CSV files:
 
-    python -m velofleet refresh <table_root> --out STORE_FOLDER
+    python -m velofleet refresh <table_root> --out STORE_FOLDER [--csv-ride FOLDER] ...
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import sys
 
 from .plans import catalog
 from .plans.refresh import refresh
+from .schemas import FEEDS
+from .sources.csv_feed import read_delivered_files
 from .session import build_session
 
 
@@ -36,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--shuffle-partitions", type=int)
+    for feed in FEEDS:
+        parser.add_argument(f"--csv-{feed}", help=f"folder of delivered {feed} CSV files")
     args = parser.parse_args(argv)
 
     if args.job == "list":
@@ -47,7 +52,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "refresh":
         if not args.out:
             parser.error("refresh needs --out STORE_FOLDER")
-        for run in refresh(spark, args.root, args.out, rebuild=("performance", "performance_for_bi")):
+        frames = {
+            name: read_delivered_files(spark, getattr(args, f"csv_{name}"), spec)
+            for name, spec in FEEDS.items()
+            if getattr(args, f"csv_{name}")
+        }
+        runs = refresh(spark, args.root, args.out, rebuild=("performance", "performance_for_bi"),
+                       feed_frames=frames)
+        for run in runs:
             print(run)
         return 0
     table = jobs().get(args.job)

@@ -98,13 +98,22 @@ def rebuild_bi_table(store: FleetStore) -> str:
 
 def refresh(spark: SparkSession, base_root: str, store_root: str,
             max_files: int | None = None, feeds: tuple[str, ...] = ("deployment", "pickup", "ride"),
-            rebuild: tuple[str, ...] = ("performance",)) -> list[FeedRun]:
-    """Run the pipeline: ingest the feeds (each committed on its own), then rebuild."""
+            rebuild: tuple[str, ...] = ("performance",),
+            feed_frames: dict[str, DataFrame] | None = None) -> list[FeedRun]:
+    """Run the pipeline: ingest the feeds (each committed on its own), then rebuild.
+
+    Feed lines come from ``feed_frames`` (for example delivered CSV files read with
+    :func:`velofleet.sources.csv_feed.read_delivered_files`) or else from the feed tables
+    under ``base_root``.
+    """
     store = FleetStore(spark, base_root, store_root)
     runs = []
     for name in feeds:
         spec = FEEDS[name]
-        feed = read_table(spark, base_root, spec.feed_table)
+        if feed_frames and name in feed_frames:
+            feed = feed_frames[name]
+        else:
+            feed = read_table(spark, base_root, spec.feed_table)
         runs.append(ingest_feed(store, spec, feed, max_files))
     if "performance" in rebuild:
         rebuild_lookup_table(store)

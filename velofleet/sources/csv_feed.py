@@ -84,6 +84,34 @@ def read_feed_files(spark: SparkSession, in_dir: str, spec: FeedSpec) -> DataFra
     )
 
 
+def read_delivered_files(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+    """Delivered CSV files as feed lines: ``src_file`` is the file name, ``line_no`` the
+    record's position in its file and ``delivered_at`` the file's modification time.
+
+    Each file is read whole by one task (``multiLine``), so record order within a file is
+    kept; a malformed record fails the read.
+    """
+    raw = (
+        spark.read.schema(spec.text_schema)
+        .options(**CSV_OPTIONS)
+        .option("header", "false")
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("nullValue", NULL_TOKEN)
+        .csv(path)
+        .select(
+            "*",
+            F.col("_metadata.file_name").alias("src_file"),
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+    )
+    line_no = F.row_number().over(Window.partitionBy("src_file").orderBy("_pos")).cast("long")
+    return raw.withColumn("line_no", line_no).select(
+        *spec.columns, "src_file", "line_no", "delivered_at"
+    )
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header row and types inferred from the values."""
     return (
