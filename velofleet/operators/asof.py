@@ -38,6 +38,14 @@ def _attach_carry(d: DataFrame, carry: DataFrame, by: Sequence[str]) -> DataFram
     return joined.drop(*[f"_c_{c}" for c in by], "_c_b")
 
 
+def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL keys match each other; keeps the left key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys]
+    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in keys])
+
+
 def running_latest(
     df: DataFrame,
     by: Sequence[str],
@@ -56,7 +64,11 @@ def running_latest(
     """
     key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], payload.alias("_p"))
     d = df.withColumn("_b", _bucket(ts, bucket_seconds)).withColumn("_k", F.when(marker, key))
-    per_bucket = d.groupBy(*by, "_b").agg(F.max("_k").alias("_bk"))
+    # Buckets holding any row (a hash aggregate over all rows), and the latest marked row per
+    # bucket (a struct maximum, computed over the marked rows only).
+    buckets = d.select(*by, "_b").distinct()
+    marked = d.where(marker).groupBy(*by, "_b").agg(F.max("_k").alias("_bk"))
+    per_bucket = _null_safe_left_join(buckets, marked, [*by, "_b"])
     carry = per_bucket.withColumn(
         "_carry",
         F.max("_bk").over(

@@ -188,13 +188,15 @@ def vehicle_performance(
     """The lookup table: each response under its vehicle id and under each of its QR codes.
 
     A code paired with two vehicles gives two rows with the same lookup; readers report that
-    as a conflict rather than pick one.
+    as a conflict rather than pick one. The lookup keys are listed first (every deployed
+    vehicle, which is exactly the set with a response, plus every QR alias) and joined to
+    the responses once, so the response plan runs a single time.
     """
     by_vehicle = responses(performance_feed(rides, deployments, pickups, k, nulls_first))
-    by_code = by_vehicle.join(qr_aliases(pickups), "vehicle_id").select(
-        F.col("qr_code").alias("lookup"), "response"
-    )
-    return by_vehicle.select(F.col("vehicle_id").alias("lookup"), "response").unionByName(by_code)
+    self_keys = deployments.select("vehicle_id").distinct().withColumn("lookup", F.col("vehicle_id"))
+    code_keys = qr_aliases(pickups).select("vehicle_id", F.col("qr_code").alias("lookup"))
+    keys = self_keys.unionByName(code_keys)
+    return by_vehicle.join(keys, "vehicle_id").select("lookup", "response")
 
 
 # DuckDB reference SQL over tables registered under their own names.
