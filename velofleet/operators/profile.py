@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.measures import duration_hours
 from ..schemas import FeedSpec
@@ -247,17 +248,36 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def approx_distinct_counts(df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column."""
-    names = df.columns
-    counts = df.agg(*[
-        F.approx_count_distinct(F.col(c), relative_sd).alias(f"_d{i}") for i, c in enumerate(names)
+def _sketchable(c: str, data_type: T.DataType) -> Column:
+    """A value the HLL sketch accepts, equal exactly when the original values are equal."""
+    col = F.col(c)
+    if isinstance(data_type, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+        return col
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(col.cast("timestamp"))
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        # Adding 0.0 folds -0.0 into 0.0, so equal numbers give equal text.
+        return (col.cast("double") + F.lit(0.0)).cast("string")
+    return col.cast("string")
+
+
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL values per column.
+
+    Uses mergeable binary HLL sketches with ``2 ** lg_config_k`` buckets (relative standard
+    error about ``1.04 / sqrt(2 ** lg_config_k)``, 0.8 % by default); an all-NULL column
+    gives an empty sketch and an estimate of exactly 0.
+    """
+    fields = df.schema.fields
+    sketches = df.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f.name, f.dataType), lg_config_k)).alias(f"_d{i}")
+        for i, f in enumerate(fields)
     ])
     rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_values"))
-        for i, c in enumerate(names)
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"_d{i}").cast("long").alias("distinct_values"))
+        for i, f in enumerate(fields)
     ])
-    return counts.select(F.inline(rows))
+    return sketches.select(F.inline(rows))
 
 
 def _qr_partners(pickups: DataFrame) -> DataFrame:
