@@ -1,7 +1,6 @@
 """Jobs without an exact SQL statement: checked against brute force or stated error bounds."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from compare import duck

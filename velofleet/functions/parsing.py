@@ -28,10 +28,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def time_has_shape(c: str | Column) -> Column:
-    return _col(c).rlike(TIME_SHAPE)
-
-
 def parse_time(c: str | Column) -> Column:
     """Timestamp of a well-shaped feed time, else NULL. Times without a zone are UTC."""
     c = _col(c)
@@ -47,10 +43,6 @@ def has_zone(c: Column) -> Column:
     return c.endswith("Z") | c.endswith(" UTC") | F.substring(c, -6, 1).isin("+", "-")
 
 
-def number_has_shape(c: str | Column) -> Column:
-    return _col(c).rlike(NUMBER_SHAPE)
-
-
 def parse_number(c: str | Column, data_type: T.DataType = T.DoubleType()) -> Column:
     """Numeric value of a well-shaped number, else NULL."""
     c = _col(c)

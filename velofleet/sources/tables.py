@@ -32,12 +32,3 @@ class FleetTables:
         if name in LOADED_TABLES + FEED_TABLES + REQUEST_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
-
-    def rides(self) -> DataFrame:
-        return self.ride_history
-
-    def deployments(self) -> DataFrame:
-        return self.deployment_history
-
-    def pickups(self) -> DataFrame:
-        return self.pickup_history
