@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from velofleet.operators import dashboard, ingest, performance
+from velofleet.operators import dashboard, performance
 from velofleet.plans import catalog
 from velofleet.plans.refresh import ingest_feed, refresh, replay_feed
 from velofleet.schemas import DEPLOYMENT, FEEDS, PICKUP, RIDE
@@ -96,13 +96,25 @@ def test_rerun_changes_nothing(spark, sf_dir, full_store):
         assert _rows(full_store.new_rows(s)) == before[s.name]
 
 
-def test_replay_logs_everything_and_loads_nothing(spark, sf_dir, full_store):
-    logged = replay_feed(spark, sf_dir, full_store.root)
+def test_replay_logs_everything_and_loads_nothing(spark, sf_dir):
+    store_root = tempfile.mkdtemp(prefix="store-replay-")
+    refresh(spark, sf_dir, store_root, feeds=("ride",), rebuild=())
+    store = FleetStore(spark, sf_dir, store_root)
+    loaded_before = _rows(store.new_rows(RIDE))
+    logged_before = _rows(store.duplicates(RIDE))
+    logged = replay_feed(spark, sf_dir, store_root)
     assert _rows(logged) == _rows(catalog.replay_ride_feed(spark, sf_dir))
-    classified = ingest.classify_lines(
-        read_table(spark, sf_dir, RIDE.feed_table), full_store.loaded_keys(RIDE), RIDE
-    )
-    assert classified.where(F.col("outcome") == "loaded").count() == 0
+    assert _rows(store.new_rows(RIDE)) == loaded_before
+    assert len(_rows(store.duplicates(RIDE))) == len(logged_before) + len(_rows(logged))
+    # Replaying again finds every replay run committed and changes nothing.
+    again = replay_feed(spark, sf_dir, store_root)
+    assert _rows(again) == _rows(logged)
+    assert len(_rows(store.duplicates(RIDE))) == len(logged_before) + len(_rows(logged))
+
+
+def test_registry_table_is_written(spark, sf_dir, full_store):
+    stored = spark.read.parquet(full_store.path("qr_codes"))
+    assert _rows(stored) == _rows(catalog.qr_registry(spark, sf_dir))
 
 
 def test_csv_roundtrip_is_exact(spark, sf_dir):

@@ -82,6 +82,11 @@ def ingest_feed(store: FleetStore, spec: FeedSpec, feed: DataFrame,
                    int(totals["logged"] or 0))
 
 
+def publish_registry(store: FleetStore) -> str:
+    """Write the updated QR-code registry in full, sorted by code."""
+    return store.publish(store.registry(PICKUP), "qr_codes", "qr_code")
+
+
 def rebuild_lookup_table(store: FleetStore) -> str:
     """Replace the lookup table in full, arranged for reads by lookup key."""
     table = vehicle_performance(
@@ -115,6 +120,8 @@ def refresh(spark: SparkSession, base_root: str, store_root: str,
         else:
             feed = read_table(spark, base_root, spec.feed_table)
         runs.append(ingest_feed(store, spec, feed, max_files))
+        if name == PICKUP.name:
+            publish_registry(store)
     if "performance" in rebuild:
         rebuild_lookup_table(store)
     if "performance_for_bi" in rebuild:
@@ -128,14 +135,22 @@ def replay_feed(spark: SparkSession, base_root: str, store_root: str, spec: Feed
 
     Acceptance depends only on a file's lines, and every key of an accepted file is now
     loaded, so the replay loads nothing and logs every usable line. Its log rows are
-    appended to the store; the loaded table is unchanged.
+    appended to the duplicate log as committed runs; the loaded table is unchanged. Replay
+    runs already committed are skipped, so rerunning the replay changes nothing.
     """
     store = FleetStore(spark, base_root, store_root)
+    done = store.commits(spec).select(F.col("src_file").alias("_run"))
     feed = read_table(spark, base_root, spec.feed_table)
-    scratch_root(spark)
-    classified = ingest.classify_lines(feed, store.loaded_keys(spec), spec).checkpoint()
-    logged = ingest.duplicate_rows(classified, spec, run_suffix=suffix)
-    store.write_runs(logged, "replayed", spec.name)
-    return spark.read.parquet(store.path("replayed", spec.name)).select(
-        "id", "table_name", "run_id", "line_no"
+    pending = feed.join(
+        done, F.concat(feed["src_file"], F.lit(suffix)) == done["_run"], "left_anti"
     )
+    if not pending.isEmpty():
+        scratch_root(spark)
+        classified = ingest.classify_lines(pending, store.loaded_keys(spec), spec).checkpoint()
+        assert ingest.typed_rows(classified, spec).isEmpty(), "a replay must not load rows"
+        store.write_runs(ingest.duplicate_rows(classified, spec, run_suffix=suffix), "duplicate", spec.name)
+        verdicts = ingest.batch_verdicts(classified, spec).withColumn(
+            "src_file", F.concat(F.col("src_file"), F.lit(suffix))
+        )
+        store.append_commits(spec, verdicts)
+    return store.duplicates(spec).where(F.col("run_id").endswith(suffix))
