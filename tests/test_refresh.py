@@ -166,3 +166,48 @@ def test_delivered_csv_files_become_feed_lines(spark):
         ("deployments_b.csv", 1, "T3", "V3", "y"),
     ]
     assert all(r["delivered_at"] is not None for r in got)
+
+
+def test_refresh_from_delivered_csv_equals_refresh_from_tables(spark, sf_dir, full_store):
+    from velofleet.sources import csv_feed
+
+    export = tempfile.mkdtemp(prefix="export-")
+    csv_feed.write_feed_files(read_table(spark, sf_dir, RIDE.feed_table), RIDE, export)
+    # Staged CSV lines carry the export's file layout; take names and times from the feed.
+    lines = csv_feed.read_feed_files(spark, export, RIDE)
+    store_root = tempfile.mkdtemp(prefix="store-csv-")
+    refresh(spark, sf_dir, store_root, feeds=("ride",), rebuild=(), feed_frames={"ride": lines})
+    store = FleetStore(spark, sf_dir, store_root)
+    assert _rows(store.new_rows(RIDE)) == _rows(full_store.new_rows(RIDE))
+
+
+def test_short_csv_record_fails_staging(spark):
+    from velofleet.sources import csv_feed
+
+    folder = tempfile.mkdtemp(prefix="short-")
+    # Made-up delivered file for the test: the second record has too few fields.
+    with open(f"{folder}/deployments_x.csv", "w") as f:
+        f.write("T1,V1,2021-04-01 10:00:00 UTC,2021-04-01 11:00:00 UTC\n")
+        f.write("T2,V2\n")
+    store = FleetStore(spark, folder, tempfile.mkdtemp(prefix="store-short-"))
+    with pytest.raises(Exception):
+        store.stage(DEPLOYMENT, csv_feed.read_delivered_files(spark, folder, DEPLOYMENT))
+
+
+def test_init_tables_creates_empty_typed_tables(spark):
+    from velofleet.sources.tables import init_tables
+
+    root = tempfile.mkdtemp(prefix="init-")
+    assert sorted(init_tables(spark, root)) == sorted(
+        ["ride_history", "deployment_history", "pickup_history", "qr_codes", "duplicate"])
+    assert init_tables(spark, root) == []
+    rides = read_table(spark, root, "ride_history")
+    assert rides.count() == 0 and rides.schema["gross_amount"].dataType.simpleString() == "decimal(18,4)"
+
+
+def test_inferred_schema_reports_every_feed_column(spark, sf_dir):
+    rows = catalog.inferred_feed_schema(spark, sf_dir).collect()
+    for spec in FEEDS.values():
+        mine = sorted((r["position"], r["data_type"]) for r in rows if r["table_name"] == spec.feed_table)
+        assert [p for p, _ in mine] == list(range(1, len(spec.columns) + 1))
+        assert all(t in {"string", "timestamp", "double", "int", "bigint", "boolean", "date"} for _, t in mine)

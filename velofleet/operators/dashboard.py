@@ -75,6 +75,15 @@ def performance_for_bi(
     ).select(*BI_COLUMNS)
 
 
+def order_events(df: DataFrame, descending: bool = True) -> DataFrame:
+    """Presentation order: by vehicle, then time (newest first by default).
+
+    Meant for final output only; an order set before a shuffle promises nothing after it.
+    """
+    ts = F.col("ts").desc() if descending else F.col("ts").asc()
+    return df.orderBy(F.col("vehicle_id").asc(), ts, F.col("event_id").asc())
+
+
 def register_bi_view(bi: DataFrame, name: str = "performance_for_bi") -> DataFrame:
     """Expose the dashboard table to SQL under ``name``."""
     bi.createOrReplaceTempView(name)

@@ -108,15 +108,15 @@ def refresh(spark: SparkSession, base_root: str, store_root: str,
     """Run the pipeline: ingest the feeds (each committed on its own), then rebuild.
 
     Feed lines come from ``feed_frames`` (for example delivered CSV files read with
-    :func:`velofleet.sources.csv_feed.read_delivered_files`) or else from the feed tables
-    under ``base_root``.
+    :func:`velofleet.sources.csv_feed.read_delivered_files`), staged in full first, or else
+    from the feed tables under ``base_root``.
     """
     store = FleetStore(spark, base_root, store_root)
     runs = []
     for name in feeds:
         spec = FEEDS[name]
         if feed_frames and name in feed_frames:
-            feed = feed_frames[name]
+            feed = store.stage(spec, feed_frames[name])
         else:
             feed = read_table(spark, base_root, spec.feed_table)
         runs.append(ingest_feed(store, spec, feed, max_files))

@@ -112,6 +112,18 @@ class FleetStore:
         added = self.committed_runs(spec_pickup, self.path("qr_added"), schema)
         return base.unionByName(added.withColumnRenamed("run_id", "registered_in"))
 
+    # Staging.
+
+    def stage(self, spec: FeedSpec, lines: DataFrame) -> DataFrame:
+        """Replace the feed's staging table with ``lines`` and return it read back.
+
+        Writing every column forces the CSV reader to parse each record in full, so a
+        record with too few fields fails here even when later steps read fewer columns.
+        """
+        target = self.path("staging", spec.name)
+        lines.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
+
     # Writers.
 
     def write_runs(self, df: DataFrame, *parts: str) -> None:

@@ -32,3 +32,29 @@ class FleetTables:
         if name in LOADED_TABLES + FEED_TABLES + REQUEST_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def init_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create the empty typed loaded tables and duplicate log under ``root`` if absent.
+
+    Returns the names of the tables it created.
+    """
+    from ..schemas import DEPLOYMENT, DUPLICATE_SCHEMA, PICKUP, QR_CODE_SCHEMA, RIDE
+
+    layouts = {
+        RIDE.history_table: RIDE.typed,
+        DEPLOYMENT.history_table: DEPLOYMENT.typed,
+        PICKUP.history_table: PICKUP.typed,
+        "qr_codes": QR_CODE_SCHEMA,
+        "duplicate": DUPLICATE_SCHEMA,
+    }
+    created = []
+    for name, schema in layouts.items():
+        path = table_path(root, name)
+        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(jvm_path):
+            continue
+        spark.createDataFrame([], schema).write.parquet(path)
+        created.append(name)
+    return created
