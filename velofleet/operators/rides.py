@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import duration_hours, ride_distance_meters
-from .performance import rides_in_last_cycle, service_bounds
 
 
 def ride_distance(rides: DataFrame) -> DataFrame:
@@ -23,29 +22,35 @@ def ride_duration(rides: DataFrame) -> DataFrame:
 
 
 def service_coverage(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Per vehicle: row counts in each table, state of the last cycle, rides in it."""
+    """Per vehicle: row counts in each table, state of the last cycle, rides in it.
+
+    The ride table, the largest, is scanned once: each ride is joined to its vehicle's
+    bounds and counted both in total and when it falls in the last cycle.
+    """
     none_ts = F.lit(None).cast("timestamp")
-    rows = (
-        rides.select("vehicle_id", F.lit(1).alias("r"), F.lit(0).alias("d"), F.lit(0).alias("p"),
-                     none_ts.alias("d_ts"), none_ts.alias("p_ts"))
-        .unionByName(deployments.select(
-            "vehicle_id", F.lit(0).alias("r"), F.lit(1).alias("d"), F.lit(0).alias("p"),
-            F.col("time_task_resolved").alias("d_ts"), none_ts.alias("p_ts")))
-        .unionByName(pickups.select(
-            "vehicle_id", F.lit(0).alias("r"), F.lit(0).alias("d"), F.lit(1).alias("p"),
-            none_ts.alias("d_ts"), F.col("time_task_created").alias("p_ts")))
-    )
-    per_vehicle = rows.groupBy("vehicle_id").agg(
-        F.sum("r").cast("long").alias("rides"),
+    tasks = deployments.select(
+        "vehicle_id", F.lit(1).alias("d"), F.lit(0).alias("p"),
+        F.col("time_task_resolved").alias("d_ts"), none_ts.alias("p_ts"),
+    ).unionByName(pickups.select(
+        "vehicle_id", F.lit(0).alias("d"), F.lit(1).alias("p"),
+        none_ts.alias("d_ts"), F.col("time_task_created").alias("p_ts"),
+    ))
+    per_vehicle = tasks.groupBy("vehicle_id").agg(
         F.sum("d").cast("long").alias("deployments"),
         F.sum("p").cast("long").alias("pickups"),
-        F.max("d_ts").alias("d"),
-        F.max("p_ts").alias("p"),
+        F.max("d_ts").alias("last_deployment_resolved"),
+        F.max("p_ts").alias("last_pickup_created"),
+    )
+    d, p, start = F.col("last_deployment_resolved"), F.col("last_pickup_created"), F.col("time_ride_start")
+    in_cycle = d.isNotNull() & p.isNotNull() & (start > d) & ((start < p) | (p < d))
+    ride_counts = (
+        rides.select("vehicle_id", "time_ride_start")
+        .join(per_vehicle.select("vehicle_id", "last_deployment_resolved", "last_pickup_created"),
+              "vehicle_id", "left")
+        .groupBy("vehicle_id")
+        .agg(F.count(F.lit(1)).alias("rides"), F.count_if(in_cycle).alias("last_cycle_rides"))
     )
-    in_cycle = rides_in_last_cycle(
-        rides.select("vehicle_id", "time_ride_start"), service_bounds(deployments, pickups)
-    ).groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_lc"))
-    d, p = F.col("d"), F.col("p")
+    joined = per_vehicle.join(ride_counts, "vehicle_id", "full")
     state = (
         F.when(d.isNull(), F.lit("never_deployed"))
         .when(p.isNull(), F.lit("never_picked_up"))
@@ -53,9 +58,13 @@ def service_coverage(rides: DataFrame, deployments: DataFrame, pickups: DataFram
         .when(p > d, F.lit("closed"))
         .otherwise(F.lit("tie"))
     )
-    return per_vehicle.join(in_cycle, "vehicle_id", "left").select(
-        "vehicle_id", "rides", "deployments", "pickups", state.alias("cycle_state"),
-        F.coalesce("_lc", F.lit(0)).cast("long").alias("last_cycle_rides"),
+    return joined.select(
+        "vehicle_id",
+        F.coalesce("rides", F.lit(0)).cast("long").alias("rides"),
+        F.coalesce("deployments", F.lit(0)).cast("long").alias("deployments"),
+        F.coalesce("pickups", F.lit(0)).cast("long").alias("pickups"),
+        state.alias("cycle_state"),
+        F.coalesce("last_cycle_rides", F.lit(0)).cast("long").alias("last_cycle_rides"),
     )
 
 

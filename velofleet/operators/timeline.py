@@ -121,13 +121,17 @@ def timeline_tail(ride_feed: DataFrame, deployment_feed: DataFrame, pickup_feed:
     """Events after both of the vehicle's last service bounds, ride ends removed, status
     filled over the kept events only."""
     events = timeline_events(ride_feed, deployment_feed, pickup_feed)
+    # The bounds come from task lines only, so the (much larger) ride feed is parsed once.
+    none_ts = F.lit(None).cast("timestamp")
+    deploy_ends = _parsed_tasks(deployment_feed, DEPLOYMENT).select(
+        "vehicle_id", F.col("_t2").alias("d"), none_ts.alias("p"))
+    pickup_starts = _parsed_tasks(pickup_feed, PICKUP).select(
+        "vehicle_id", none_ts.alias("d"), F.col("_t1").alias("p"))
     bounds = (
-        events.where(F.col("vehicle_id").isNotNull())
+        deploy_ends.unionByName(pickup_starts)
+        .where(F.col("vehicle_id").isNotNull())
         .groupBy("vehicle_id")
-        .agg(
-            F.max(F.when(F.col("event") == "deploy_end", F.col("ts"))).alias("last_deploy_end"),
-            F.max(F.when(F.col("event") == "pickup_start", F.col("ts"))).alias("last_pickup_start"),
-        )
+        .agg(F.max("d").alias("last_deploy_end"), F.max("p").alias("last_pickup_start"))
         .where(F.col("last_deploy_end").isNotNull() & F.col("last_pickup_start").isNotNull())
     )
     kept = events.join(bounds, "vehicle_id").where(
