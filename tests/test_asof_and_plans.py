@@ -72,3 +72,19 @@ def test_vehicle_filter_reaches_the_scan(spark, sf_dir):
     bi = catalog.performance_for_bi(spark, sf_dir).where(F.col("vehicle_id") == "x" * 20)
     plan = bi._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(vehicle_id), EqualTo(vehicle_id," in plan
+
+
+@pytest.mark.parametrize("name", ["performance_for_bi", "cycle_numbers", "status_timeline"])
+def test_row_level_windows_are_split_by_time_bucket(spark, sf_dir, name):
+    import re
+
+    plan = _plan(getattr(catalog, name)(spark, sf_dir))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    row_level = [s for s in specs if "_b#" in s or "vehicle_id#" in s]
+    assert row_level, plan
+    # Windows keyed by vehicle either also partition by time bucket (row-level windows) or
+    # run over one row per bucket ordered by bucket (the carry window); none spans a
+    # vehicle's rows whole.
+    for spec in row_level:
+        keys = spec.split(" ASC")[0].split(" DESC")[0]
+        assert "_b#" in keys, spec
