@@ -6,8 +6,9 @@ from an earlier accepted file) loads nothing and is logged as a duplicate; of li
 new key, the one with the lowest line number loads and the rest are in-file repeats.
 
 Instead of looping over files, every pending file is classified in one distributed pass:
-the first occurrence of each key is ``min((delivered_at, src_file, line_no))`` over accepted
-lines, a partial aggregation on the key. The result equals loading the files one at a time.
+files are numbered in load order, and the first occurrence of each key is the minimum of
+(file number, line number) over accepted lines, a partial aggregation on the key. The
+result equals loading the files one at a time.
 
 Line outcomes (column ``outcome``):
 
@@ -21,7 +22,7 @@ Line outcomes (column ``outcome``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import ride_distance_meters
@@ -30,6 +31,8 @@ from ..schemas import AMOUNT_TYPE, FeedSpec
 from .validation import mark_lines
 
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
+# Line numbers stay below this bound, so (file rank, line) packs into one long.
+LINES_PER_FILE = 1 << 40
 
 
 def file_verdicts(marked: DataFrame) -> DataFrame:
@@ -51,35 +54,35 @@ def classify_lines(lines: DataFrame, loaded_keys: DataFrame, spec: FeedSpec) ->
     """
     key = spec.key
     marked = mark_lines(lines, spec)
+    # Files in load order. One row per file, so numbering them in a single task is cheap.
     verdicts = file_verdicts(marked).select(
-        "src_file", F.col("delivered_at").alias("file_delivered_at"), "accepted"
+        "src_file", F.col("delivered_at").alias("file_delivered_at"), "accepted",
+        F.row_number().over(Window.orderBy("delivered_at", "src_file")).cast("long").alias("_file_rank"),
     )
     m = marked.join(verdicts, "src_file")
     usable = ~F.col("is_header") & ~F.col("is_null_key")
 
     # Lines that take part in key resolution: non-header, non-NULL keys of accepted files.
-    cand = m.where(F.col("accepted") & usable)
-    first = cand.groupBy(key).agg(
-        F.min(F.struct("file_delivered_at", "src_file", "line_no")).alias("first")
+    # A line's place in load order packs into one long, so the first occurrence of each key
+    # is a hash aggregation (min of a long) with map-side partial results.
+    cand = m.where(F.col("accepted") & usable).withColumn(
+        "_pos", F.col("_file_rank") * F.lit(LINES_PER_FILE) + F.col("line_no")
     )
+    first = cand.groupBy(key).agg(F.min("_pos").alias("_first"))
     known = loaded_keys.select(key).withColumn("in_loaded", F.lit(True))
     resolved = cand.join(first, key).join(known, key, "left")
-    same_file = (F.col("first.file_delivered_at") == F.col("file_delivered_at")) & (
-        F.col("first.src_file") == F.col("src_file")
-    )
+    same_file = F.floor(F.col("_first") / F.lit(LINES_PER_FILE)) == F.col("_file_rank")
     resolved = resolved.withColumn(
         "outcome",
         F.when(F.col("in_loaded"), F.lit("logged"))
         .when(
             same_file,
-            F.when(F.col("first.line_no") == F.col("line_no"), F.lit("loaded")).otherwise(
-                F.lit("repeated")
-            ),
+            F.when(F.col("_first") == F.col("_pos"), F.lit("loaded")).otherwise(F.lit("repeated")),
         )
         .otherwise(F.lit("logged")),
-    ).drop("first", "in_loaded")
+    ).drop("_first", "_pos", "in_loaded", "_file_rank")
 
-    others = m.where(~(F.col("accepted") & usable)).withColumn(
+    others = m.drop("_file_rank").where(~(F.col("accepted") & usable)).withColumn(
         "outcome",
         F.when(F.col("is_header"), F.lit("header"))
         .when(F.col("is_null_key"), F.lit("null_key"))
