@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import ride_distance_meters
 from ..functions.parsing import parse_number, parse_time, zero_to_null
 from ..schemas import AMOUNT_TYPE, FeedSpec
+from ..sources.tables import spread
 from .validation import mark_lines
 
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
@@ -53,7 +54,7 @@ def classify_lines(lines: DataFrame, loaded_keys: DataFrame, spec: FeedSpec) ->
     each key once). Only key columns of the loaded table are read.
     """
     key = spec.key
-    marked = mark_lines(lines, spec)
+    marked = mark_lines(spread(lines, "src_file", "line_no"), spec)
     # Files in load order. One row per file, so numbering them in a single task is cheap.
     verdicts = file_verdicts(marked).select(
         "src_file", F.col("delivered_at").alias("file_delivered_at"), "accepted",

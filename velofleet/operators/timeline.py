@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import MEAN_EARTH_RADIUS_KM, clock_minutes, haversine
 from ..functions.parsing import parse_number, parse_time
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
+from ..sources.tables import spread
 from .asof import DEFAULT_BUCKET_SECONDS, running_latest
 
 EVENT_COLUMNS = (
@@ -45,7 +46,7 @@ def _parsed_rides(ride_feed: DataFrame) -> DataFrame:
     once per line rather than once per use (or once per event after the explode).
     """
     coords = ("start_lat", "start_lng", "end_lat", "end_lng")
-    parsed = usable_lines(ride_feed, RIDE).select(
+    parsed = usable_lines(spread(ride_feed, "src_file", "line_no"), RIDE).select(
         "src_file", F.col("line_no").cast("long").alias("line_no"), "ride_id", "vehicle_id",
         parse_time("time_ride_start").alias("_t1"), parse_time("time_ride_end").alias("_t2"),
         parse_number("gross_amount").alias("gross_amount"),
@@ -80,7 +81,7 @@ def _events_of(lines: DataFrame, id_col: str, label: str, extra: list[str]) -> D
 
 
 def _parsed_tasks(feed: DataFrame, spec: FeedSpec) -> DataFrame:
-    return usable_lines(feed, spec).select(
+    return usable_lines(spread(feed, "src_file", "line_no"), spec).select(
         "src_file", F.col("line_no").cast("long").alias("line_no"), "vehicle_id",
         F.col(spec.key).alias("_key"),
         parse_time("time_task_created").alias("_t1"), parse_time("time_task_resolved").alias("_t2"),
