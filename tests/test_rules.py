@@ -204,7 +204,7 @@ def test_last_cycle_tie_or_no_pickup_gives_deployments_only(spark):
         assert [r["event"] for r in feed] == ["deployment"]
 
 
-def test_missing_revenue_ranks_first_and_top5_cuts_lowest(spark):
+def test_missing_revenue_ranks_first_and_lowest_is_cut(spark):
     rides = _rides(spark, [(1, V1, 20, None), (2, V1, 21, 9), (3, V1, 22, 8), (4, V1, 23, 7),
                            (5, V1, 24, 6), (6, V1, 25, 5)])
     deployments = _tasks(spark, [(1, V1, 0, 10)])
