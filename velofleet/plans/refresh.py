@@ -26,7 +26,6 @@ from ..operators import ingest
 from ..operators.dashboard import performance_for_bi
 from ..operators.performance import vehicle_performance
 from ..schemas import DEPLOYMENT, FEEDS, PICKUP, RIDE, FeedSpec
-from ..session import scratch_root
 from ..sources.store import FleetStore
 from ..sources.tables import read_table
 
@@ -56,14 +55,15 @@ def pending_lines(store: FleetStore, spec: FeedSpec, feed: DataFrame,
 def ingest_feed(store: FleetStore, spec: FeedSpec, feed: DataFrame,
                 max_files: int | None = None, commit: bool = True) -> FeedRun:
     """Load the pending files of one feed into the store and commit them."""
-    spark = store.spark
     pending = pending_lines(store, spec, feed, max_files)
     if pending.isEmpty():
         return FeedRun(spec.name, 0, 0, 0, 0)
-    scratch_root(spark)
-    # Materialise the classification once: rows, log, registry and commit records are all
-    # derived from it, and a recomputation after an executor loss must see the same input.
-    classified = ingest.classify_lines(pending, store.loaded_keys(spec), spec).checkpoint()
+    # Materialise the classification once, as a table below the checkpoint folder: rows,
+    # log, registry and commit records are all derived from it, a recomputation after an
+    # executor loss reads the same input, and later reads take only the columns they use.
+    work = store.new_work_table(spec.name)
+    ingest.classify_lines(pending, store.loaded_keys(spec), spec).write.parquet(work)
+    classified = store.spark.read.parquet(work)
 
     store.write_runs(ingest.typed_rows(classified, spec), "loaded", spec.name)
     store.write_runs(ingest.duplicate_rows(classified, spec), "duplicate", spec.name)
@@ -71,13 +71,14 @@ def ingest_feed(store: FleetStore, spec: FeedSpec, feed: DataFrame,
         added = ingest.new_qr_codes(classified, store.registry(PICKUP).select("qr_code", "vehicle_id"))
         store.write_runs(added.withColumnRenamed("registered_in", "run_id"), "qr_added")
 
-    verdicts = ingest.batch_verdicts(classified, spec).checkpoint()
-    if commit:
-        store.append_commits(spec, verdicts)
+    verdicts = ingest.batch_verdicts(classified, spec)
     totals = verdicts.agg(
         F.count(F.lit(1)).alias("files"), F.count_if("accepted").alias("accepted"),
         F.sum("loaded_rows").alias("loaded"), F.sum("logged_rows").alias("logged"),
     ).first()
+    if commit:
+        store.append_commits(spec, verdicts)
+    store.remove_work_table(work)
     return FeedRun(spec.name, totals["files"], totals["accepted"], int(totals["loaded"] or 0),
                    int(totals["logged"] or 0))
 
@@ -145,12 +146,14 @@ def replay_feed(spark: SparkSession, base_root: str, store_root: str, spec: Feed
         done, F.concat(feed["src_file"], F.lit(suffix)) == done["_run"], "left_anti"
     )
     if not pending.isEmpty():
-        scratch_root(spark)
-        classified = ingest.classify_lines(pending, store.loaded_keys(spec), spec).checkpoint()
+        work = store.new_work_table(f"{spec.name}-replay")
+        ingest.classify_lines(pending, store.loaded_keys(spec), spec).write.parquet(work)
+        classified = spark.read.parquet(work)
         assert ingest.typed_rows(classified, spec).isEmpty(), "a replay must not load rows"
         store.write_runs(ingest.duplicate_rows(classified, spec, run_suffix=suffix), "duplicate", spec.name)
         verdicts = ingest.batch_verdicts(classified, spec).withColumn(
             "src_file", F.concat(F.col("src_file"), F.lit(suffix))
         )
         store.append_commits(spec, verdicts)
+        store.remove_work_table(work)
     return store.duplicates(spec).where(F.col("run_id").endswith(suffix))

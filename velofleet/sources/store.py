@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import DUPLICATE_SCHEMA, QR_CODE_SCHEMA, FeedSpec
+from ..session import new_work_dir
 from .tables import read_table
 
 COMMIT_SCHEMA = T.StructType([
@@ -59,6 +60,7 @@ class FleetStore:
         self.spark = spark
         self.base_root = base_root
         self.root = root.rstrip("/")
+        self._work_tables: set[str] = set()
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -124,6 +126,23 @@ class FleetStore:
         lines.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
+    # Work tables: intermediate results of one run, below the shared folder named by
+    # ``spark.checkpoint.dir``.
+
+    def new_work_table(self, purpose: str) -> str:
+        path = new_work_dir(self.spark, purpose)
+        self._work_tables.add(path)
+        return path
+
+    def remove_work_table(self, path: str) -> None:
+        """Delete a work table that this store object created in this run."""
+        if path not in self._work_tables:
+            raise ValueError(f"not a work table created by this run: {path}")
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        self._work_tables.discard(path)
+
     # Writers.
 
     def write_runs(self, df: DataFrame, *parts: str) -> None:
