@@ -9,6 +9,8 @@ many-to-one join that adaptive execution can split when it is hot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +39,14 @@ def classify_keys(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "lookup", key_kind().alias("key_kind"))
 
 
-def lookup_performance(requests: DataFrame, lookup_table: DataFrame) -> DataFrame:
-    """One answer per ``api`` request: 200 with the response, 400, 404, or 500 on conflict."""
+def lookup_performance(requests: DataFrame, lookup_table: DataFrame,
+                       keep: Sequence[str] = ()) -> DataFrame:
+    """One answer per ``api`` request: 200 with the response, 400, 404, or 500 on conflict.
+
+    ``keep`` names request columns to carry into the answers.
+    """
     api = requests.where(F.col("route") == "api").select(
-        "request_id", "lookup", key_kind().alias("_kind")
+        "request_id", "lookup", *keep, key_kind().alias("_kind")
     )
     stored = lookup_table.groupBy("lookup").agg(
         F.count(F.lit(1)).alias("_n"), F.min("response").alias("_response")
@@ -54,7 +60,7 @@ def lookup_performance(requests: DataFrame, lookup_table: DataFrame) -> DataFram
     )
     return joined.select(
         "request_id", "lookup", status.cast("int").alias("status"),
-        F.when(status == 200, F.col("_response")).alias("response"),
+        F.when(status == 200, F.col("_response")).alias("response"), *keep,
     )
 
 
@@ -76,11 +82,15 @@ def _registry_keys(qr_codes: DataFrame) -> DataFrame:
 
 
 def resolve_vehicles(
-    requests: DataFrame, qr_codes: DataFrame, base_url: str = REPORT_BASE_URL
+    requests: DataFrame, qr_codes: DataFrame, base_url: str = REPORT_BASE_URL,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One answer per ``report`` request: 308 with vehicle and link, 400, 404 or 500."""
+    """One answer per ``report`` request: 308 with vehicle and link, 400, 404 or 500.
+
+    ``keep`` names request columns to carry into the answers.
+    """
     report = requests.where(F.col("route") == "report").select(
-        "request_id", "lookup", key_kind().alias("_kind")
+        "request_id", "lookup", *keep, key_kind().alias("_kind")
     )
     keys = _registry_keys(qr_codes)
     joined = report.join(
@@ -95,20 +105,18 @@ def resolve_vehicles(
     vehicle = F.when(status == 308, F.col("_vehicle"))
     return joined.select(
         "request_id", "lookup", status.cast("int").alias("status"),
-        vehicle.alias("vehicle_id"), report_url(vehicle, base_url).alias("report_url"),
+        vehicle.alias("vehicle_id"), report_url(vehicle, base_url).alias("report_url"), *keep,
     )
 
 
-def lookup_status_counts(
-    requests: DataFrame, api_answers: DataFrame, report_answers: DataFrame
-) -> DataFrame:
-    """Requests and distinct keys per route, UTC day and status."""
-    answers = api_answers.select("request_id", "status").unionByName(
-        report_answers.select("request_id", "status")
-    )
-    answered = requests.select("request_id", "route", "lookup", "requested_at").join(
-        answers, "request_id"
-    )
+def lookup_status_counts(api_answers: DataFrame, report_answers: DataFrame) -> DataFrame:
+    """Requests and distinct keys per route, UTC day and status.
+
+    Both answer sets must carry ``route`` and ``requested_at`` (pass ``keep`` to the answer
+    functions), so counting needs no join back to the requests.
+    """
+    cols = ["route", "lookup", "requested_at", "status"]
+    answered = api_answers.select(*cols).unionByName(report_answers.select(*cols))
     return answered.groupBy("route", utc_day("requested_at").alias("day"), "status").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("lookup").alias("distinct_keys")
     )

@@ -191,10 +191,10 @@ def resolve_vehicles(spark: SparkSession, root: str) -> DataFrame:
 def lookup_status_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     requests = t.lookup_requests
+    keep = ("route", "requested_at")
     return lookup.lookup_status_counts(
-        requests,
-        lookup.lookup_performance(requests, _lookup_table(t)),
-        lookup.resolve_vehicles(requests, t.qr_codes),
+        lookup.lookup_performance(requests, _lookup_table(t), keep=keep),
+        lookup.resolve_vehicles(requests, t.qr_codes, keep=keep),
     )
 
 
