@@ -88,3 +88,15 @@ def test_row_level_windows_are_split_by_time_bucket(spark, sf_dir, name):
     for spec in row_level:
         keys = spec.split(" ASC")[0].split(" DESC")[0]
         assert "_b#" in keys, spec
+
+
+def test_bucket_width_session_setting_keeps_results(spark, sf_dir):
+    expected = catalog.cycle_numbers(spark, sf_dir).collect()
+    spark.conf.set("velofleet.asof.bucketSeconds", "60")
+    try:
+        plan = _plan(catalog.cycle_numbers(spark, sf_dir))
+        assert "/ 6.0E7)" in plan
+        got = catalog.cycle_numbers(spark, sf_dir).collect()
+    finally:
+        spark.conf.unset("velofleet.asof.bucketSeconds")
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))

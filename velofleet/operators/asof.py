@@ -12,7 +12,8 @@ scan is split by time bucket:
 
 Every task then holds at most one bucket of one group. The bucket width trades the size of
 the carry table against the size of one window partition; an hour keeps both small for a
-fleet whose busiest vehicle has tens of thousands of events per hour.
+fleet whose busiest vehicle has tens of thousands of events per hour, and the session
+setting ``velofleet.asof.bucketSeconds`` narrows it for busier ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
+# Session setting that overrides the bucket width, e.g. 60 when one vehicle has millions of
+# events per hour.
+BUCKET_SECONDS_CONF = "velofleet.asof.bucketSeconds"
+
+
+def bucket_width(df: DataFrame, bucket_seconds: int | None) -> int:
+    """The bucket width to use: explicit, else the session setting, else one hour."""
+    if bucket_seconds:
+        return int(bucket_seconds)
+    return int(df.sparkSession.conf.get(BUCKET_SECONDS_CONF, str(DEFAULT_BUCKET_SECONDS)))
 
 
 def _bucket(ts: str, bucket_seconds: int) -> Column:
@@ -54,7 +65,7 @@ def running_latest(
     marker: Column,
     payload: Column,
     out: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: ``payload`` of the latest marked row at or before each row.
 
@@ -62,6 +73,7 @@ def running_latest(
     be total; "at or before" includes the row itself. NULL group keys form their own group.
     Rows with a NULL ``ts`` get NULL.
     """
+    bucket_seconds = bucket_width(df, bucket_seconds)
     key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], payload.alias("_p"))
     d = df.withColumn("_b", _bucket(ts, bucket_seconds)).withColumn("_k", F.when(marker, key))
     # Buckets holding any row (a hash aggregate over all rows), and the latest marked row per
@@ -89,10 +101,11 @@ def running_count(
     ts: str,
     marker: Column,
     out: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: the number of marked rows of the group with ``ts`` at or before this
     row's ``ts`` (rows at the same instant included)."""
+    bucket_seconds = bucket_width(df, bucket_seconds)
     flag = F.when(marker, F.lit(1)).otherwise(F.lit(0)).cast("long")
     d = df.withColumn("_b", _bucket(ts, bucket_seconds)).withColumn("_k", flag)
     per_bucket = d.groupBy(*by, "_b").agg(F.sum("_k").alias("_bn"))

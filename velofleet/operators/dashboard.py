@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import duration_hours, ride_distance_meters, round_half_away
-from .asof import DEFAULT_BUCKET_SECONDS, running_count, running_latest
+from .asof import running_count, running_latest
 
 BI_COLUMNS = (
     "vehicle_id", "event_type", "event_id", "last_deployment_id", "ts",
@@ -55,7 +55,7 @@ def _is_deployment() -> Column:
 
 
 def performance_for_bi(
-    rides: DataFrame, deployments: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    rides: DataFrame, deployments: DataFrame, bucket_seconds: int | None = None
 ) -> DataFrame:
     """The dashboard table: every event with ``last_deployment_id`` filled for rides."""
     events = bi_events(rides, deployments)
@@ -91,7 +91,7 @@ def register_bi_view(bi: DataFrame, name: str = "performance_for_bi") -> DataFra
 
 
 def cycle_numbers(
-    rides: DataFrame, deployments: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    rides: DataFrame, deployments: DataFrame, bucket_seconds: int | None = None
 ) -> DataFrame:
     """Each dashboard row with the number of the vehicle's deployments resolved so far."""
     events = bi_events(rides, deployments).select("vehicle_id", "event_type", "event_id", "ts")

@@ -24,7 +24,7 @@ from ..functions.measures import MEAN_EARTH_RADIUS_KM, clock_minutes, haversine
 from ..functions.parsing import parse_number, parse_time
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
 from ..sources.tables import spread
-from .asof import DEFAULT_BUCKET_SECONDS, running_latest
+from .asof import running_latest
 
 EVENT_COLUMNS = (
     "src_file", "line_no", "vehicle_id", "deploy_id", "pickup_id", "ride_id", "gross_amount",
@@ -99,7 +99,7 @@ def timeline_events(ride_feed: DataFrame, deployment_feed: DataFrame, pickup_fee
     return ride_events.unionByName(deploy_events).unionByName(pickup_events).select(*EVENT_COLUMNS)
 
 
-def with_status(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def with_status(events: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Adds ``status``: the latest service event at or before each event of its vehicle."""
     key = F.coalesce("ride_id", "pickup_id", "deploy_id")
     return running_latest(
