@@ -120,31 +120,29 @@ def _windows(window: int):
 def _cut(window: int):
     """Counts and kept words of every text, once all words under its spans are removed."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets, starts, counts = _span_arrays(batch.column("spans"))
-            n_words, n_removed, kept = [], [], []
-            for i, text in enumerate(batch.column("text").cast(pa.large_binary())):
-                found = (text.as_py() or b"").split()
-                a, b = offsets[i], offsets[i + 1]
-                n_words.append(len(found))
-                if a < b:
-                    edge = np.zeros(len(found) + 1, dtype=np.int32)
-                    np.add.at(edge, starts[a:b], 1)
-                    np.add.at(edge, starts[a:b] + counts[a:b] + window - 1, -1)
-                    found = list(itertools.compress(found, np.cumsum(edge[:-1]) == 0))
-                n_removed.append(n_words[-1] - len(found))
-                kept.append(b" ".join(found))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("text_key"),
-                    pa.array(n_words, pa.int64()),
-                    pa.array(n_removed, pa.int64()),
-                    pa.array(kept, pa.binary()).cast(pa.string()),
-                ],
-                names=["doc_id", "text_key", "n_words", "n_removed", "kept_text"],
-            )
+    @F.arrow_udf("n_words long, n_removed long, kept_text string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        offsets, starts, counts = _span_arrays(spans)
+        n_words, n_removed, kept = [], [], []
+        for i, text in enumerate(texts.cast(pa.large_binary())):
+            found = (text.as_py() or b"").split()
+            a, b = offsets[i], offsets[i + 1]
+            n_words.append(len(found))
+            if a < b:
+                edge = np.zeros(len(found) + 1, dtype=np.int32)
+                np.add.at(edge, starts[a:b], 1)
+                np.add.at(edge, starts[a:b] + counts[a:b] + window - 1, -1)
+                found = list(itertools.compress(found, np.cumsum(edge[:-1]) == 0))
+            n_removed.append(n_words[-1] - len(found))
+            kept.append(b" ".join(found))
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(n_words, pa.int64()),
+                pa.array(n_removed, pa.int64()),
+                pa.array(kept, pa.binary()).cast(pa.string()),
+            ],
+            names=["n_words", "n_removed", "kept_text"],
+        )
 
     return cut
 
@@ -174,11 +172,19 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     found = materialise(
         paths.join(suspects, ["minimizer", "content"])
         .where("doc_id > first_doc or branching")
-        .select("doc_id", "text_key", "start", "n", (F.col("doc_id") > F.col("first_doc")).alias("whole")),
+        .select(
+            "doc_id",
+            "text_key",
+            "start",
+            "n",
+            (F.col("doc_id") > F.col("first_doc")).alias("whole"),
+        ),
         "spans",
     )
     singles = materialise(
-        with_spans(texts, found.where("not whole"), "inner").mapInArrow(
+        _with_spans(texts, found.where("not whole"), "inner")
+        .select("doc_id", "text_key", "text", F.col("__spans").alias("spans"))
+        .mapInArrow(
             _windows(window), "doc_id long, text_key long, start int, content long"
         ),
         "windows",
@@ -196,27 +202,30 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     return found.where("whole").drop("whole").unionByName(partial)
 
 
-def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Texts with the list of their spans; a text holds at most one span per word."""
-    listed = spans.groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("start", "n")).alias("spans")
-    )
-    return texts.join(listed, ["doc_id", "text_key"], how)
+def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Texts with the list of their ``spans``; a text holds at most one span per word."""
+    listed = spans.groupBy(
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")
+    ).agg(F.collect_list(F.struct("start", "n")).alias("__spans"))
+    same = (texts["doc_id"] == F.col("__id")) & (F.xxhash64(texts["text"]) == F.col("__key"))
+    return texts.join(listed, same, how)
 
 
 def remove_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_words``, ``n_removed``, ``kept_text`` per document.
+    """``documents`` with ``n_words``, ``n_removed`` and ``kept_text`` added.
 
     A word goes if any run of ``window`` words around it also starts in a document with a
     smaller doc_id; runs are judged on the input, so the first holder of a passage keeps it.
     Words are runs without ASCII white space, compared as they are; kept words are joined by
     one space. NULL and empty texts have no words, rows without a doc_id keep all theirs, and
-    repeated rows of one doc_id are treated alike and never remove each other.
+    repeated rows of one doc_id are treated alike and never remove each other. An input
+    column named like an added one is replaced.
     """
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return with_spans(texts, repeated_spans(documents, window), "left").mapInArrow(
-        _cut(window),
-        "doc_id long, text_key long, n_words long, n_removed long, kept_text string",
+    added = ["n_words", "n_removed", "kept_text"]
+    plain = documents.select(*(c for c in documents.columns if c not in added))
+    found = _with_spans(plain, repeated_spans(documents, window), "left")
+    return found.select(*plain.columns, _cut(window)("text", "__spans").alias("__cut")).select(
+        *plain.columns, *(F.col(f"__cut.{c}").alias(c) for c in added)
     )
 
 

@@ -32,3 +32,16 @@ def training_fold(modulus: int, held_out: int) -> Column:
 def in_fold(modulus: int, fold: int) -> Column:
     """Whether crc32 of the document id, written as text, leaves ``fold`` modulo ``modulus``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == fold
+
+
+def bounded_sample(rows: DataFrame, by: str, most: int) -> DataFrame:
+    """About ``most`` rows for each value of ``by``, all rows where there are fewer.
+
+    Rows are taken by a hash of their doc_id, so the choice is the same on every run. Only for
+    fitting models on labelled rows.
+    """
+    sizes = rows.groupBy(by).agg(F.count("*").alias("sampled_from"))
+    share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(F.broadcast(sizes), by).where(share * F.col("sampled_from") < most).drop(
+        "sampled_from"
+    )
