@@ -39,13 +39,30 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
+class ByteSums:
+    """Running sums over the bytes of some texts, from which any span is hashed at once."""
+
+    def __init__(self, data: np.ndarray, lower: bool = False) -> None:
+        up, self.down = _byte_powers.upto(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        value = _BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE
+        np.cumsum(value[data] * up[: len(data)], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 class Words(NamedTuple):
-    """Words of some texts: hashes, byte spans, and the first word index of every text."""
+    """Words of some texts: hashes, byte spans, and the first word index of every text.
+
+    ``bytes`` gives the hashes of other byte spans.
+    """
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    bytes: ByteSums
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -116,12 +133,10 @@ def find_words(texts: Texts, lower: bool = False, separators: np.ndarray = WHITE
     after[edges - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    up, down = _byte_powers.upto(n + 1)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    value = _BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE
-    np.cumsum(value[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    sums = ByteSums(data, lower)
+    return Words(
+        sums.hashes(starts, ends), starts, ends, np.searchsorted(starts, offsets), sums
+    )
 
 
 def run_hashes(hashes: np.ndarray, begins: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
