@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Texts are handled in slices of about this many bytes (at least one text each), which
 # bounds the memory of the numpy passes whatever the batch holds.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
