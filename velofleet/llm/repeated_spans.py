@@ -189,10 +189,12 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         ),
         "windows",
     )
-    firsts = (
+    # Written first, so that the join below is free to split a window that very many texts hold.
+    firsts = materialise(
         singles.groupBy("content")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
+        .where("first_doc < last_doc"),
+        "first-holders",
     )
     partial = (
         singles.join(firsts, "content")
