@@ -212,11 +212,13 @@ def near_duplicate_classes(
         F.min(F.struct("doc_id", "text_key", "n_bytes")).alias("sample"),
     )
     entries = signed.select("node", F.explode("keys").alias("key"))
-    heads = (
+    # Written first, so that the join below is free to split a bucket of very many texts.
+    heads = materialise(
         entries.groupBy("key")
         .agg(F.min("node").alias("head"), F.max("node").alias("tail"))
         .where("head < tail")
-        .select("key", "head")
+        .select("key", "head"),
+        "bucket-heads",
     )
     near = entries.join(heads, "key").where("node != head")
     parts = connected_components(near.select(F.col("node").alias("a"), F.col("head").alias("b")))
@@ -252,7 +254,9 @@ def _verified(
     texts: DataFrame, nodes: DataFrame, parts: DataFrame, similarity: float
 ) -> DataFrame:
     """Links of every candidate part, found block by block from the whole texts."""
-    members = parts.withColumnRenamed("component", "part").join(nodes, "node")
+    members = materialise(
+        parts.withColumnRenamed("component", "part").join(nodes, "node"), "part-members"
+    )
     sizes = members.groupBy("part").agg(
         F.ceil(
             F.greatest(
