@@ -40,10 +40,8 @@ def source_weights(
     """
     if not 0 < budget <= repetitions:
         raise ValueError("the budget must be positive and within the allowed repetitions")
-    totals = sizes.agg(F.sum("tokens").alias("all_tokens"))
-    shares = sizes.join(F.broadcast(totals)).withColumn(
-        "share", F.col("tokens") / F.col("all_tokens")
-    )
+    total = sizes.agg(F.sum("tokens")).first()[0] or 1
+    shares = sizes.withColumn("share", F.col("tokens") / F.lit(total))
     low, high = 0.0, 1.0
     for _ in range(_STEPS):
         trials = [low + (high - low) * i / _TRIALS for i in range(_TRIALS + 1)]
@@ -73,9 +71,9 @@ def source_weights(
         high = 1.0 if tried is None else tried
         low = max([t for t in trials if t < high], default=high)
     powered = F.pow("share", F.lit(high))
-    norm = shares.agg(F.sum(powered).alias("norm"))
-    weighted = shares.join(F.broadcast(norm)).select(
-        "source", "tokens", "all_tokens", (powered / F.col("norm")).alias("weight")
+    norm = shares.agg(F.sum(powered)).first()[0] or 1.0
+    weighted = shares.select(
+        "source", "tokens", F.lit(total).alias("all_tokens"), (powered / norm).alias("weight")
     )
     return weighted, high
 
