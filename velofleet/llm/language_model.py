@@ -298,18 +298,23 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         )
     )
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key"))
+    # A repeated row has its rare tokens counted once for every repetition.
+    rows = scored.groupBy(*keys).agg(
+        F.count("*").alias("rows"),
+        *(F.first(c).alias(c) for c in ("n_tokens", "n_held", "base", "gain")),
+    )
     zero = F.lit(0.0)
-    base = F.col("base") + F.coalesce("rare_base", zero)
+    base = F.col("base") + F.coalesce("rare_base", zero) / F.col("rows")
+    known = (F.coalesce("rare_known", F.lit(0)) / F.col("rows")).cast("long")
     return (
-        scored.drop("rare")
-        .dropDuplicates(keys)
+        rows
         .join(rare, same, "left")
         .select(
             *keys,
             "n_tokens",
-            (F.col("n_held") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            (F.col("n_held") + known).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("gain") + F.coalesce("rare_gain", zero)).alias("score"),
+            (base + F.col("gain") + F.coalesce("rare_gain", zero) / F.col("rows")).alias("score"),
         )
     )
 

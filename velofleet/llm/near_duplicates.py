@@ -209,6 +209,7 @@ def near_duplicate_classes(
     # Texts with equal shingle sets are one node from here on.
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"),
+        F.min("doc_id").alias("first_id"),
         F.min(F.struct("doc_id", "text_key", "n_bytes")).alias("sample"),
     )
     entries = signed.select("node", F.explode("keys").alias("key"))
@@ -232,7 +233,7 @@ def near_duplicate_classes(
             "node",
             F.coalesce("component", "node").alias("class"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.col("sample.doc_id").alias("first_id"),
+            "first_id",
         )
     )
     least = known.groupBy("class").agg(F.min("first_id").alias("class_id"))
