@@ -12,10 +12,10 @@ from datetime import datetime, timedelta, timezone
 import pandas as pd
 
 TIME_RE = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.(\d{1,9}))?( UTC|Z|([+-])(\d{2}):(\d{2}))?$",
+    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.(\d{1,9}))?( UTC|Z|([+-])(\d{2}):(\d{2}))?\Z",
     re.ASCII,
 )
-NUMBER_RE = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+NUMBER_RE = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 
 SPECS = {
     "ride": dict(key="ride_id", columns=["ride_id", "vehicle_id", "time_ride_start", "time_ride_end",

@@ -64,9 +64,9 @@ def test_bracketed_quartiles_are_exact(spark, root_name, sf_dir, odd_dir):
     con = duck(root)
     long = profile.ride_measures(catalog._tables(spark, root).ride_history)
     # A tiny group limit and a coarse sketch force the bracket path for every measure.
-    summary = profile.exact_summary(long, ["measure"], in_memory_limit=0)
+    summary = profile.exact_summary(long, ["measure"])
     got = {r["measure"]: r for r in summary.collect()}
-    forced = profile.exact_quartiles(long, ["measure"], small_group=10, accuracy=500).collect()
+    forced = profile.exact_quartiles(long, ["measure"], accuracy=500).collect()
     expected = con.execute(profile.DESCRIBE_NUMERIC_SQL).fetchdf().set_index("measure")
     for r in forced:
         name = {0.25: "q25", 0.5: "q50", 0.75: "q75"}[r["p"]]

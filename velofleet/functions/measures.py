@@ -27,16 +27,16 @@ def haversine(
 ) -> Column:
     """Great-circle distance between two points given in degrees; NULL if any is NULL.
 
-    ``h`` (capped at 1) is referenced once: ``asin`` of a value above 1 is NaN, which
-    ``nanvl`` replaces by ``asin(1)``, while a NULL stays NULL. Capping with ``least(h, 1)``
-    would turn a missing coordinate into half the circumference, and a ``when`` would
-    evaluate the whole expression twice.
+    Rounding can put ``h`` slightly outside 0 to 1. Both bounds are applied without a second
+    reference to it: ``abs`` turns a value just below 0 into one just above, and ``asin`` of a
+    value above 1 is NaN, which ``nanvl`` replaces by ``asin(1)``. A NULL stays NULL, which
+    ``least`` and ``greatest`` would replace by a bound.
     """
     phi1, phi2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dphi = phi2 - phi1
     dlmb = F.radians(_col(lng2)) - F.radians(_col(lng1))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    central = F.nanvl(F.asin(F.sqrt(h)), F.lit(math.pi / 2))
+    central = F.nanvl(F.asin(F.sqrt(F.abs(h))), F.lit(math.pi / 2))
     return F.lit(2.0 * radius) * central
 
 

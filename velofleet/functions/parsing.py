@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 # Shape of a feed timestamp (zone optional; a missing zone means UTC).
 TIME_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?( UTC|Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,9})?( UTC|Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 # Shape of a plain decimal number: optional sign, digits with an optional point, optional
-# exponent. Commas, currency signs and words such as N/A do not match.
-NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# exponent, and nothing after it, a newline included. Commas, currency signs and words such as N/A do not match.
+NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -22,18 +22,15 @@ Line outcomes (column ``outcome``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import ride_distance_meters
 from ..functions.parsing import parse_number, parse_time, zero_to_null
 from ..schemas import AMOUNT_TYPE, FeedSpec
-from ..sources.tables import spread
 from .validation import mark_lines
 
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
-# Line numbers stay below this bound, so (file rank, line) packs into one long.
-LINES_PER_FILE = 1 << 40
 
 
 def file_verdicts(marked: DataFrame) -> DataFrame:
@@ -50,29 +47,26 @@ def file_verdicts(marked: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, loaded_keys: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every feed line with its file's verdict and its ``outcome``.
 
-    ``loaded_keys`` holds the keys loaded before these files (one column named like the key,
-    each key once). Only key columns of the loaded table are read.
+    ``loaded_keys`` holds the keys loaded before these files (one column named like the key). Only key columns of the loaded table are read.
     """
     key = spec.key
-    marked = mark_lines(spread(lines, "src_file", "line_no"), spec)
-    # Files in load order. One row per file, so numbering them in a single task is cheap.
+    marked = mark_lines(lines, spec)
     verdicts = file_verdicts(marked).select(
-        "src_file", F.col("delivered_at").alias("file_delivered_at"), "accepted",
-        F.row_number().over(Window.orderBy("delivered_at", "src_file")).cast("long").alias("_file_rank"),
+        "src_file", F.col("delivered_at").alias("file_delivered_at"), "accepted"
     )
     m = marked.join(verdicts, "src_file")
     usable = ~F.col("is_header") & ~F.col("is_null_key")
 
     # Lines that take part in key resolution: non-header, non-NULL keys of accepted files.
-    # A line's place in load order packs into one long, so the first occurrence of each key
-    # is a hash aggregation (min of a long) with map-side partial results.
+    # The first occurrence of each key in load order is the minimum of a struct, which is
+    # found with map-side partial results.
     cand = m.where(F.col("accepted") & usable).withColumn(
-        "_pos", F.col("_file_rank") * F.lit(LINES_PER_FILE) + F.col("line_no")
+        "_pos", F.struct("file_delivered_at", "src_file", "line_no")
     )
     first = cand.groupBy(key).agg(F.min("_pos").alias("_first"))
-    known = loaded_keys.select(key).withColumn("in_loaded", F.lit(True))
+    known = loaded_keys.select(key).distinct().withColumn("in_loaded", F.lit(True))
     resolved = cand.join(first, key).join(known, key, "left")
-    same_file = F.floor(F.col("_first") / F.lit(LINES_PER_FILE)) == F.col("_file_rank")
+    same_file = F.col("_first.src_file") == F.col("src_file")
     resolved = resolved.withColumn(
         "outcome",
         F.when(F.col("in_loaded"), F.lit("logged"))
@@ -81,9 +75,9 @@ def classify_lines(lines: DataFrame, loaded_keys: DataFrame, spec: FeedSpec) ->
             F.when(F.col("_first") == F.col("_pos"), F.lit("loaded")).otherwise(F.lit("repeated")),
         )
         .otherwise(F.lit("logged")),
-    ).drop("_first", "_pos", "in_loaded", "_file_rank")
+    ).drop("_first", "_pos", "in_loaded")
 
-    others = m.drop("_file_rank").where(~(F.col("accepted") & usable)).withColumn(
+    others = m.where(~(F.col("accepted") & usable)).withColumn(
         "outcome",
         F.when(F.col("is_header"), F.lit("header"))
         .when(F.col("is_null_key"), F.lit("null_key"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +24,6 @@ from ..schemas import FeedSpec
 QUARTILES = (0.25, 0.5, 0.75)
 NUMERIC_MEASURES = ("start_lat", "start_lng", "end_lat", "end_lng", "gross_amount", "duration_hours")
 APPROX_ACCURACY = 10_000
-# Largest group whose exact quartiles are computed by merging value counts in one task.
-IN_MEMORY_QUANTILE_LIMIT = 5_000_000
 
 
 def _unpivot(df: DataFrame, group_cols: Sequence[Column], value_cols: Mapping[str, Column],
@@ -85,7 +83,7 @@ def ride_measures(rides: DataFrame) -> DataFrame:
 
 def exact_quartiles(
     long: DataFrame, group: Sequence[str], probs: Sequence[float] = QUARTILES,
-    accuracy: int = 100_000, small_group: int = 200_000,
+    accuracy: int = 100_000,
 ) -> DataFrame:
     """Exact interpolated quantiles per group without holding a group in one task.
 
@@ -94,19 +92,20 @@ def exact_quartiles(
 
     1. per group: ``n`` and a mergeable quantile sketch (rank error at most ``n / accuracy``)
        giving a value bracket around each target rank, widened by a safety margin;
-    2. per (group, p): the number of values below the bracket;
-    3. only values inside the bracket (about ``8 n / accuracy`` of them) are ranked.
+    2. every distinct value is counted once, so heavy ties cost one row;
+    3. per (group, p): the number of values below the bracket;
+    4. the distinct values inside it (at most about ``8 n / accuracy``, and the ties) are
+       ranked by running sums of their counts.
 
-    Groups of at most ``small_group`` values skip the sketch and rank all their values. A
-    bracket that misses its target raises an error instead of returning a wrong value.
+    A bracket that misses its target raises an error instead of returning a wrong value.
     """
     v = F.col("value")
     margin = 4.0 / accuracy
     grid = sorted({max(0.0, p - margin) for p in probs} | {min(1.0, p + margin) for p in probs})
-    stats = long.where(v.isNotNull()).groupBy(*group).agg(
+    known = long.where(v.isNotNull())
+    stats = known.groupBy(*group).agg(
         F.count(v).alias("_n"), F.percentile_approx(v, grid, accuracy).alias("_g")
     )
-    small = F.col("_n") <= small_group
     per_p = []
     for p in probs:
         lo_at, hi_at = grid.index(max(0.0, p - margin)), grid.index(min(1.0, p + margin))
@@ -115,33 +114,38 @@ def exact_quartiles(
             F.lit(p).alias("p"),
             F.floor(pos).cast("long").alias("i"),
             (pos - F.floor(pos)).alias("frac"),
-            F.when(small | F.lit(lo_at == 0), F.lit(None)).otherwise(F.col("_g")[lo_at]).alias("lo"),
-            F.when(small | F.lit(hi_at == len(grid) - 1), F.lit(None)).otherwise(F.col("_g")[hi_at]).alias("hi"),
+            # A margin of less than two ranks tells nothing: the bracket is then left open.
+            F.when(F.col("_n") * margin >= 2, F.col("_g")[lo_at]).alias("lo"),
+            F.when(F.col("_n") * margin >= 2, F.col("_g")[hi_at]).alias("hi"),
         ))
-    brackets = stats.select(*group, "_n", F.inline(F.array(*per_p)))
+    brackets = stats.select(*group, F.inline(F.array(*per_p)))
+    counted = known.groupBy(*group, "value").agg(F.count(v).alias("_c"))
     # One row per group and probability: small enough to broadcast for any table size.
-    tagged = long.where(v.isNotNull()).join(F.broadcast(brackets), list(group))
+    tagged = counted.join(F.broadcast(brackets), list(group))
     above_lo = F.col("lo").isNull() | (v >= F.col("lo"))
     below_hi = F.col("hi").isNull() | (v <= F.col("hi"))
     keys = [*group, "p"]
-    below = tagged.groupBy(*keys).agg(F.count_if(~above_lo).alias("_below"))
-    inside = tagged.where(above_lo & below_hi).select(*keys, "i", "frac", "_n", "value")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("value")) - 1
-    ranked = inside.join(below, keys).withColumn("_r", rank + F.col("_below"))
-    picked = ranked.where((F.col("_r") == F.col("i")) | (F.col("_r") == F.col("i") + 1))
-    result = picked.groupBy(*keys).agg(
-        F.max(F.when(F.col("_r") == F.col("i"), v)).alias("_a"),
-        F.max(F.when(F.col("_r") == F.col("i") + 1, v)).alias("_b"),
-        F.first("frac").alias("frac"), F.first("_n").alias("_n"),
+    below = tagged.groupBy(*keys).agg(F.sum(F.when(above_lo, 0).otherwise(F.col("_c"))).alias("_below"))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy("value"))
+    ranked = (
+        tagged.where(above_lo & below_hi).withColumn("_upto", upto).join(below, keys)
+        .withColumn("_upto", F.col("_upto") + F.col("_below"))
     )
-    missed = F.col("_a").isNull() | (F.col("_b").isNull() & (F.col("frac") > 0))
+    result = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("_upto") > F.col("i"), v)).alias("_a"),
+        F.min(F.when(F.col("_upto") > F.col("i") + 1, v)).alias("_b"),
+        F.first("frac").alias("frac"),
+        F.max(F.col("_below") > F.col("i")).alias("_late"),
+    )
+    missed = F.col("_late") | F.col("_a").isNull() | (F.col("_b").isNull() & (F.col("frac") > 0))
     checked = F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank"))).otherwise(
         F.col("_a") + F.col("frac") * (F.coalesce(F.col("_b"), F.col("_a")) - F.col("_a"))
     )
     return result.select(*group, "p", checked.cast("double").alias("q"))
 
 
-def _summary_with_exact_quartiles(long: DataFrame, group: Sequence[str]) -> DataFrame:
+def exact_summary(long: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Moments and exact quartiles per group of ``(group..., value)`` rows."""
     v = F.col("value")
     moments = long.groupBy(*group).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
@@ -156,25 +160,21 @@ def _summary_with_exact_quartiles(long: DataFrame, group: Sequence[str]) -> Data
     )
 
 
-def exact_summary(long: DataFrame, group: Sequence[str],
-                  in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
-    """Moments and exact quartiles per group of ``(group..., value)`` rows.
+def _for_each(names: DataFrame, found: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """``found`` with a row for every row of ``names``; missing ``counts`` are 0."""
+    return names.join(found, names.columns, "left").fillna(0, list(counts))
 
-    Spark's exact ``percentile`` merges each group's value counts in one task, so it is used
-    only while the largest group has at most ``in_memory_limit`` values (one small counting
-    job decides); larger groups go through :func:`exact_quartiles`.
-    """
-    largest = (
-        long.groupBy(*group).agg(F.count("value").alias("n")).agg(F.max("n")).first()[0] or 0
-    )
-    if largest <= in_memory_limit:
-        return _numeric_summary(long, group, F.percentile(F.col("value"), list(QUARTILES)))
-    return _summary_with_exact_quartiles(long, group)
+
+def _column_names(session: SparkSession, specs: Sequence[tuple[str, str]]) -> DataFrame:
+    pairs = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, c in specs]
+    return session.range(1).select(F.inline(F.array(*pairs)))
 
 
 def describe_numeric(rides: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per measure."""
-    return exact_summary(ride_measures(rides), ["measure"])
+    measures = F.explode(F.array(*map(F.lit, NUMERIC_MEASURES))).alias("measure")
+    names = rides.sparkSession.range(1).select(measures)
+    return _for_each(names, exact_summary(ride_measures(rides), ["measure"]), ["count"])
 
 
 def approx_describe_numeric(rides: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -214,27 +214,31 @@ def describe_text(feeds: Sequence[tuple[DataFrame, FeedSpec]]) -> DataFrame:
         F.count("value").alias("distinct"),
         F.min(F.when(has, F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v")))).alias("_top"),
     )
-    return summary.select(
+    summary = summary.select(
         "table_name", "column_name", "count", "distinct",
         F.col("_top.v").alias("top"), F.coalesce(-F.col("_top.neg"), F.lit(0)).cast("long").alias("freq"),
     )
+    names = [(spec.feed_table, c) for _, spec in feeds for c in spec.columns]
+    return _for_each(_column_names(long.sparkSession, names), summary, ["count", "distinct", "freq"])
 
 
 def length_profile(feeds: Sequence[tuple[DataFrame, FeedSpec]]) -> DataFrame:
     """Character-length statistics of every id and QR-code column of the feeds."""
-    parts = []
+    parts, names = [], []
     for df, spec in feeds:
         id_cols = [c for c in spec.columns if c.endswith("_id") or c == "qr_code"]
         parts.append(_feed_text(df, spec, id_cols))
+        names += [(spec.feed_table, c) for c in id_cols]
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
     lengths = long.where(F.col("value").isNotNull()).select(
         "table_name", "column_name", F.length("value").cast("double").alias("value")
     )
-    return _numeric_summary(
+    found = _numeric_summary(
         lengths, ["table_name", "column_name"], F.percentile(F.col("value"), list(QUARTILES))
     )
+    return _for_each(_column_names(long.sparkSession, names), found, ["count"])
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:

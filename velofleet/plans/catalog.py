@@ -17,6 +17,7 @@ from ..operators import performance as perf
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
 from ..session import new_work_dir
 from ..sources import csv_feed
+from ..sources.store import FleetStore
 from ..sources.tables import FleetTables, read_table, table_path
 from . import refresh as refresh_plan
 
@@ -56,30 +57,38 @@ def qr_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_performance(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return perf.vehicle_performance(t.ride_history, t.deployment_history, t.pickup_history)
+    """The lookup table, stored in full and arranged for reads by key, then read back."""
+    store = FleetStore(spark, root, new_work_dir(spark, "lookup"))
+    return spark.read.parquet(refresh_plan.rebuild_lookup_table(store))
 
 
 # Feed loading: validation, deduplication, duplicate log and QR registry.
 
-def _classified(t: FleetTables, spec: FeedSpec, extra_keys: DataFrame | None = None) -> DataFrame:
+def _classified(t: FleetTables, spec: FeedSpec) -> DataFrame:
     loaded = t.spark.read.parquet(table_path(t.root, spec.history_table)).select(spec.key)
-    if extra_keys is not None:
-        loaded = loaded.unionByName(extra_keys.select(spec.key))
     feed = t.spark.read.parquet(table_path(t.root, spec.feed_table))
     return ingest.classify_lines(feed, loaded, spec)
 
 
+def _ingest(spark: SparkSession, root: str, spec: FeedSpec) -> FleetStore:
+    """Load one feed into a new store: rows, duplicate log and commit records."""
+    store = FleetStore(spark, root, new_work_dir(spark, f"{spec.name}-load"))
+    refresh_plan.ingest_feed(store, spec, read_table(spark, root, spec.feed_table))
+    return store
+
+
 def ingest_rides(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.typed_rows(_classified(_tables(spark, root), RIDE), RIDE)
+    return _ingest(spark, root, RIDE).new_rows(RIDE)
 
 
 def ingest_deployments(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.typed_rows(_classified(_tables(spark, root), DEPLOYMENT), DEPLOYMENT)
+    return _ingest(spark, root, DEPLOYMENT).new_rows(DEPLOYMENT)
 
 
 def ingest_pickups(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.typed_rows(_classified(_tables(spark, root), PICKUP), PICKUP)
+    store = _ingest(spark, root, PICKUP)
+    refresh_plan.publish_registry(store)
+    return store.new_rows(PICKUP)
 
 
 def feed_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -111,16 +120,13 @@ def duplicate_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qr_registry(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return ingest.updated_registry(t.qr_codes, _classified(t, PICKUP))
+    """The registry after the pickup feed was loaded, written in full and read back."""
+    return spark.read.parquet(refresh_plan.publish_registry(_ingest(spark, root, PICKUP)))
 
 
 def replay_ride_feed(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate-log rows of staging the whole ride feed again after it was loaded."""
-    t = _tables(spark, root)
-    first_pass = ingest.typed_rows(_classified(t, RIDE), RIDE)
-    second = _classified(t, RIDE, extra_keys=first_pass)
-    return ingest.duplicate_rows(second, RIDE, run_suffix="#2")
+    return refresh_plan.replay_feed(spark, root, _ingest(spark, root, RIDE).root)
 
 
 # Dashboard tables.

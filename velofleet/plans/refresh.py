@@ -9,7 +9,7 @@ One run, in order:
 3. the dashboard table, rebuilt in full and stored sorted by vehicle and time.
 
 Within a feed, all pending files (those without a commit record) are classified in one
-distributed pass, their rows and duplicate-log rows are written to per-file partitions, and
+distributed pass, their rows and duplicate-log rows are written to a folder of this attempt, and
 only then are their commit records appended. A run stopped at any point resumes from the
 first uncommitted file; rerunning a finished run finds nothing pending and changes nothing.
 ``max_files`` limits how many pending files one call commits, for incremental catch-up.
@@ -17,6 +17,7 @@ first uncommitted file; rerunning a finished run finds nothing pending and chang
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,14 +63,15 @@ def ingest_feed(store: FleetStore, spec: FeedSpec, feed: DataFrame,
     # log, registry and commit records are all derived from it, a recomputation after an
     # executor loss reads the same input, and later reads take only the columns they use.
     work = store.new_work_table(spec.name)
+    attempt = uuid.uuid4().hex
     ingest.classify_lines(pending, store.loaded_keys(spec), spec).write.parquet(work)
     classified = store.spark.read.parquet(work)
 
-    store.write_runs(ingest.typed_rows(classified, spec), "loaded", spec.name)
-    store.write_runs(ingest.duplicate_rows(classified, spec), "duplicate", spec.name)
+    store.write_runs(ingest.typed_rows(classified, spec), attempt, "loaded", spec.name)
+    store.write_runs(ingest.duplicate_rows(classified, spec), attempt, "duplicate", spec.name)
     if spec.name == PICKUP.name:
         added = ingest.new_qr_codes(classified, store.registry(PICKUP).select("qr_code", "vehicle_id"))
-        store.write_runs(added.withColumnRenamed("registered_in", "run_id"), "qr_added")
+        store.write_runs(added.withColumnRenamed("registered_in", "run_id"), attempt, "qr_added")
 
     verdicts = ingest.batch_verdicts(classified, spec)
     totals = verdicts.agg(
@@ -77,7 +79,7 @@ def ingest_feed(store: FleetStore, spec: FeedSpec, feed: DataFrame,
         F.sum("loaded_rows").alias("loaded"), F.sum("logged_rows").alias("logged"),
     ).first()
     if commit:
-        store.append_commits(spec, verdicts)
+        store.append_commits(spec, verdicts, attempt)
     store.remove_work_table(work)
     return FeedRun(spec.name, totals["files"], totals["accepted"], int(totals["loaded"] or 0),
                    int(totals["logged"] or 0))
@@ -147,13 +149,15 @@ def replay_feed(spark: SparkSession, base_root: str, store_root: str, spec: Feed
     )
     if not pending.isEmpty():
         work = store.new_work_table(f"{spec.name}-replay")
+        attempt = uuid.uuid4().hex
         ingest.classify_lines(pending, store.loaded_keys(spec), spec).write.parquet(work)
         classified = spark.read.parquet(work)
         assert ingest.typed_rows(classified, spec).isEmpty(), "a replay must not load rows"
-        store.write_runs(ingest.duplicate_rows(classified, spec, run_suffix=suffix), "duplicate", spec.name)
+        logged = ingest.duplicate_rows(classified, spec, run_suffix=suffix)
+        store.write_runs(logged, attempt, "duplicate", spec.name)
         verdicts = ingest.batch_verdicts(classified, spec).withColumn(
             "src_file", F.concat(F.col("src_file"), F.lit(suffix))
         )
-        store.append_commits(spec, verdicts)
+        store.append_commits(spec, verdicts, attempt)
         store.remove_work_table(work)
     return store.duplicates(spec).where(F.col("run_id").endswith(suffix))

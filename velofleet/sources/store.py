@@ -2,18 +2,18 @@
 
 Parquet has no keys or transactions, so loading is made safe by layout:
 
-* every delivered file is its own run, written to ``run_id=<file>`` partitions with
-  dynamic partition overwrite, so retrying a file replaces exactly its own output;
+* every delivered file is its own run, and every attempt to load files writes to a folder of
+  its own, so a retry never meets rows that a stopped attempt left behind;
 * a file counts as loaded only once its commit record exists, written after its rows and
-  log rows; readers take the runs listed in the commit log and ignore any others;
+  log rows and naming the attempt; readers take the runs listed there and ignore any others;
 * a feed's loaded table is the base history plus its committed runs, so history is never
   rewritten.
 
 Layout below ``root``::
 
-    loaded/<feed>/run_id=<file>/        typed rows loaded from that file
-    duplicate/<feed>/run_id=<file>/     duplicate-log rows of that file
-    qr_added/run_id=<file>/             QR codes first registered by that file
+    loaded/<feed>/attempt=<id>/run_id=<file>/      typed rows loaded from that file
+    duplicate/<feed>/attempt=<id>/run_id=<file>/   duplicate-log rows of that file
+    qr_added/attempt=<id>/run_id=<file>/           QR codes first registered by that file
     commits/<feed>/                     one record per committed file, with its verdict
     performance/                        the lookup table, replaced in full
     performance_for_bi/                 the dashboard table, replaced in full
@@ -35,6 +35,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("accepted", T.BooleanType()),
     T.StructField("loaded_rows", T.LongType()),
     T.StructField("logged_rows", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
@@ -75,17 +76,19 @@ class FleetStore:
     def commits(self, spec: FeedSpec) -> DataFrame:
         return self._read_or_empty(self.path("commits", spec.name), COMMIT_SCHEMA)
 
-    def append_commits(self, spec: FeedSpec, records: DataFrame) -> None:
-        records.select(*COMMIT_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(
+    def append_commits(self, spec: FeedSpec, records: DataFrame, attempt: str) -> None:
+        """Commit the files of ``records``, whose rows were written by ``attempt``."""
+        records.withColumn("attempt", F.lit(attempt)).select(*COMMIT_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(
             self.path("commits", spec.name)
         )
 
     # Loaded rows, committed runs only.
 
     def committed_runs(self, spec: FeedSpec, path: str, schema: T.StructType) -> DataFrame:
-        runs = self._read_or_empty(path, schema)
-        done = self.commits(spec).select(F.col("src_file").alias("run_id"))
-        return runs.join(done, "run_id", "left_semi").select(*schema.fieldNames())
+        layout = T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType())])
+        runs = self._read_or_empty(path, layout)
+        done = self.commits(spec).select(F.col("src_file").alias("run_id"), "attempt")
+        return runs.join(done, ["run_id", "attempt"], "left_semi").select(*schema.fieldNames())
 
     def new_rows(self, spec: FeedSpec) -> DataFrame:
         """Rows loaded by committed runs (typed, with ``run_id``)."""
@@ -145,16 +148,16 @@ class FleetStore:
 
     # Writers.
 
-    def write_runs(self, df: DataFrame, *parts: str) -> None:
-        """Replace the ``run_id`` partitions present in ``df``; other runs stay untouched.
+    def write_runs(self, df: DataFrame, attempt: str, *parts: str) -> None:
+        """Write the rows of some runs as part of one attempt to load them.
 
         No shuffle by run: each task writes its own slice of each run, so a very large file
         is written by many tasks in parallel.
         """
         (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
+            df.withColumn("attempt", F.lit(attempt))
+            .write.mode("append")
+            .partitionBy("attempt", "run_id")
             .parquet(self.path(*parts))
         )
 

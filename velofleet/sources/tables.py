@@ -58,19 +58,3 @@ def init_tables(spark: SparkSession, root: str) -> list[str]:
         spark.createDataFrame([], schema).write.parquet(path)
         created.append(name)
     return created
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` spread over the session's default parallelism when it has fewer partitions.
-
-    A small file with a single row group is read by one task, which would then do all the
-    per-line parsing alone; repartitioning lets every core take part. With ``keys`` (a
-    unique key, such as a feed line's file and line number) rows are hash-partitioned on
-    them, which is deterministic without the sort a round-robin repartition needs. Inputs
-    already split at least that wide (the normal case for large tables) are returned
-    unchanged, without a shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys) if keys else df.repartition(target)
-    return df
