@@ -86,24 +86,27 @@ class SentenceScorer:
 
 def fit_sentences(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> SentenceScorer:
     """Fit the scorer to labelled texts by gradient steps on the noisy-or likelihood."""
-    parts, sentences, firsts, owners, n_sentences, n_texts = [], [], [np.zeros(1, int)], [], 0, 0
+    parts, firsts, owners, n_sentences, n_texts = [], [np.zeros(1, int)], [], 0, 0
+    counts = np.zeros(FEATURES, dtype=np.int64)
     for part in words.slices(pa.array(texts, pa.string())):
         features, sentence, first, _, _ = sentence_features(part)
-        parts.append(features)
-        sentences.append(sentence + n_sentences)
+        owner = np.repeat(np.arange(len(first) - 1), np.diff(first)) + n_texts
+        bad = toxic[owner[sentence]]
+        pairs = np.unique((owner[sentence[bad]] * FEATURES)[:, None] + features[bad])
+        counts += np.bincount(pairs % FEATURES, minlength=FEATURES)
+        parts.append((features, sentence + n_sentences))
         firsts.append(first[1:] + n_sentences)
-        owners.append(np.repeat(np.arange(len(first) - 1), np.diff(first)) + n_texts)
+        owners.append(owner)
         n_sentences, n_texts = n_sentences + first[-1], n_texts + len(first) - 1
     bias, weights = -5.0, np.zeros(FEATURES)
     if not n_sentences:
         return SentenceScorer(weights, bias)
-    features, sentence = np.concatenate(parts), np.concatenate(sentences)
+    # Of the many features only those of several toxic texts are kept in memory.
+    active = counts >= RAREST
     first, owner = np.concatenate(firsts), np.concatenate(owners)
-    kinds = features.shape[1]
-    sentence, features = np.repeat(sentence, kinds), features.ravel()
-    bad = toxic[owner[sentence]]
-    pairs = np.unique(owner[sentence[bad]] * FEATURES + features[bad])
-    active = np.bincount(pairs % FEATURES, minlength=FEATURES) >= RAREST
+    sentence = np.concatenate([at[active[f].nonzero()[0]] for f, at in parts])
+    features = np.concatenate([f[active[f]] for f, _ in parts])
+    del parts
     squares, bias_squares = np.full(FEATURES, 1e-8), 1e-8
     for step in range(_STEPS):
         if step % _PRUNE == 0:
