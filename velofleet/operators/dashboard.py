@@ -173,6 +173,32 @@ def usage_history(bi: DataFrame) -> DataFrame:
     )
 
 
+def usage_by_period(rides: DataFrame, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
+    """Ride measures per calendar period (UTC), for each vehicle and for the whole fleet.
+
+    Rides are first summed per vehicle and day, so every coarser grain, and the fleet's rows
+    with a NULL ``vehicle_id``, are sums of a table that is much smaller than the rides.
+    """
+    sums = ("revenue", "rides_without_amount", "hours", "meters")
+    daily = rides.select(
+        "vehicle_id", "gross_amount", utc_day("time_ride_start").alias("day"),
+        duration_hours("time_ride_start", "time_ride_end").alias("duration_hours"),
+        ride_distance_meters().alias("distance_meters"),
+    ).groupBy("vehicle_id", "day").agg(F.count(F.lit(1)).alias("rides"), *_ride_measures(F.lit(True)))
+    periods = F.array(*[
+        F.struct(F.lit(g).alias("grain"), F.trunc("day", g).alias("period_start"), owner.alias("owner"))
+        if g != "day" else
+        F.struct(F.lit(g).alias("grain"), F.col("day").alias("period_start"), owner.alias("owner"))
+        for g in grains for owner in (F.col("vehicle_id"), F.lit(None).cast("string"))
+    ])
+    return daily.select(F.inline(periods), "rides", *sums).groupBy(
+        "grain", "period_start", F.col("owner").alias("vehicle_id")
+    ).agg(
+        F.sum("rides").alias("rides"), F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+        *[F.sum(c).alias(c) for c in sums[1:]],
+    )
+
+
 def ride_segments(bi: DataFrame) -> DataFrame:
     """Map data: rides with all four coordinates known."""
     coords = ("start_lat", "start_lng", "end_lat", "end_lng")

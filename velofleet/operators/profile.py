@@ -177,6 +177,27 @@ def describe_numeric(rides: DataFrame) -> DataFrame:
     return _for_each(names, exact_summary(ride_measures(rides), ["measure"]), ["count"])
 
 
+def anomaly_profile(tail: DataFrame) -> DataFrame:
+    """Numeric profiles of the offending and of the unpriced ride events of a timeline tail.
+
+    Every group and measure has a row, with a count of 0 and NULL statistics if it is empty.
+    """
+    groups, measures = ("offending", "without_amount"), ("gross_amount", "kms", "mins")
+    offends = F.col("status").isNotNull() & (F.col("status") != "deploy_end")
+    member = F.array(
+        F.when(offends, F.lit(groups[0])), F.when(F.col("gross_amount").isNull(), F.lit(groups[1]))
+    )
+    rows = tail.where(F.col("ride_id").isNotNull()).select(
+        F.explode(F.array_compact(member)).alias("group_name"), *measures
+    )
+    long = _unpivot(rows, [F.col("group_name")], {m: F.col(m).cast("double") for m in measures})
+    sizes = long.groupBy("group_name", "measure").agg(F.count(F.lit(1)).alias("rows"))
+    pairs = [F.struct(F.lit(g).alias("group_name"), F.lit(m).alias("measure")) for g in groups for m in measures]
+    names = tail.sparkSession.range(1).select(F.inline(F.array(*pairs)))
+    found = sizes.join(exact_summary(long, ["group_name", "measure"]), ["group_name", "measure"])
+    return _for_each(names, found, ["rows", "count"])
+
+
 def approx_describe_numeric(rides: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """As :func:`describe_numeric`, with sketch quartiles (rank error <= count / accuracy)."""
     return _numeric_summary(

@@ -166,6 +166,10 @@ def usage_history(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.usage_history(_bi(spark, root))
 
 
+def usage_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.usage_by_period(_tables(spark, root).ride_history)
+
+
 def ride_segments(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.ride_segments(_bi(spark, root))
 
@@ -233,6 +237,10 @@ def offending_rides(spark: SparkSession, root: str) -> DataFrame:
     return timeline.offending_rides(timeline_tail(spark, root))
 
 
+def anomaly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.anomaly_profile(timeline_tail(spark, root))
+
+
 def offender_counts(spark: SparkSession, root: str) -> DataFrame:
     return timeline.offender_counts(offending_rides(spark, root))
 
