@@ -95,6 +95,21 @@ def running_latest(
     return joined.withColumn(out, latest["_p"]).drop("_b", "_k", "_carry")
 
 
+def newest_first_position(
+    df: DataFrame, by: Sequence[str], ts: str, ties: Sequence[Column], out: str,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """Adds ``out``: the row's number from 1 in its group, latest ``ts`` first, then ``ties``."""
+    d = df.withColumn("_b", -_bucket(ts, bucket_width(df, bucket_seconds)))
+    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_bn")).withColumn(
+        "_carry", F.sum("_bn").over(earlier)
+    )
+    within = F.row_number().over(Window.partitionBy(*by, "_b").orderBy(F.col(ts).desc(), *ties))
+    position = F.coalesce(F.col("_carry"), F.lit(0)) + within
+    return _attach_carry(d, carry, by).withColumn(out, position.cast("long")).drop("_b", "_carry")
+
+
 def running_count(
     df: DataFrame,
     by: Sequence[str],

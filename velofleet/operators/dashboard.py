@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import duration_hours, ride_distance_meters, round_half_away
-from .asof import running_count, running_latest
+from .asof import newest_first_position, running_count, running_latest
 
 BI_COLUMNS = (
     "vehicle_id", "event_type", "event_id", "last_deployment_id", "ts",
@@ -101,6 +101,17 @@ def cycle_numbers(
     return counted.select("vehicle_id", "event_type", "event_id", "ts", "cycle_no")
 
 
+def vehicle_reports(bi: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """Dashboard rows as a vehicle's report shows them: numbered newest first, with cycles.
+
+    ``bi`` is read several times; pass a stored table.
+    """
+    counted = running_count(bi, ["vehicle_id"], "ts", _is_deployment(), "cycle_no", bucket_seconds)
+    ties = [F.col("event_type"), F.col("event_id")]
+    numbered = newest_first_position(counted, ["vehicle_id"], "ts", ties, "position", bucket_seconds)
+    return numbered.select("vehicle_id", "position", *BI_COLUMNS[1:4], "cycle_no", *BI_COLUMNS[4:])
+
+
 def filter_bi(
     bi: DataFrame,
     start: dt.datetime | str | None = None,

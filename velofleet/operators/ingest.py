@@ -22,7 +22,7 @@ Line outcomes (column ``outcome``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import ride_distance_meters
@@ -47,10 +47,15 @@ def file_verdicts(marked: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, loaded_keys: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every feed line with its file's verdict and its ``outcome``.
 
-    ``loaded_keys`` holds the keys loaded before these files (one column named like the key). Only key columns of the loaded table are read.
+    ``loaded_keys`` holds the keys loaded before these files (one column named like the key).
+    Only key columns of the loaded table are read.
     """
+    return classify_marked(mark_lines(lines, spec), loaded_keys, spec)
+
+
+def classify_marked(marked: DataFrame, loaded_keys: DataFrame, spec: FeedSpec) -> DataFrame:
+    """As :func:`classify_lines`, from validated lines, which are read several times."""
     key = spec.key
-    marked = mark_lines(lines, spec)
     verdicts = file_verdicts(marked).select(
         "src_file", F.col("delivered_at").alias("file_delivered_at"), "accepted"
     )
@@ -87,13 +92,11 @@ def classify_lines(lines: DataFrame, loaded_keys: DataFrame, spec: FeedSpec) ->
     return resolved.unionByName(others)
 
 
-def typed_rows(classified: DataFrame, spec: FeedSpec, run_suffix: str = "") -> DataFrame:
-    """Loaded lines cast to the loaded table's types, with ``run_id`` = file name.
+def typed_columns(spec: FeedSpec) -> list[Column]:
+    """A feed line's values as the loaded table holds them.
 
-    Times become UTC instants, amounts exact decimals, a coordinate of 0 becomes NULL, and
-    rides get their great-circle distance.
+    Times become UTC instants, amounts exact decimals, and a coordinate of 0 becomes NULL.
     """
-    loaded = classified.where(F.col("outcome") == "loaded")
     cols = []
     for field in spec.typed.fields:
         c = field.name
@@ -105,7 +108,16 @@ def typed_rows(classified: DataFrame, spec: FeedSpec, run_suffix: str = "") -> D
             cols.append(parse_number(c, AMOUNT_TYPE).alias(c))
         else:
             cols.append(F.col(c))
-    typed = loaded.select(*cols, F.concat(F.col("src_file"), F.lit(run_suffix)).alias("run_id"))
+    return cols
+
+
+def typed_rows(classified: DataFrame, spec: FeedSpec, run_suffix: str = "") -> DataFrame:
+    """Loaded lines cast to the loaded table's types, with ``run_id`` = file name.
+
+    Rides get their great-circle distance.
+    """
+    loaded = classified.where(F.col("outcome") == "loaded")
+    typed = loaded.select(*typed_columns(spec), F.concat(F.col("src_file"), F.lit(run_suffix)).alias("run_id"))
     if spec.name == "ride":
         typed = typed.select(
             *[f.name for f in spec.typed.fields],
@@ -160,19 +172,23 @@ def feed_quality_summary(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def new_qr_codes(classified_pickups: DataFrame, registry: DataFrame) -> DataFrame:
-    """Codes first seen in accepted pickup files, each with its first vehicle.
+def first_code_lines(classified_pickups: DataFrame, registry: DataFrame) -> DataFrame:
+    """The line that gives each code missing from ``registry`` its vehicle.
 
-    A code's vehicle is taken from its lowest line in the earliest accepted file containing
-    it; every usable line counts, also when its task was already loaded or repeated.
-    ``registered_in`` is that file.
+    That is the code's lowest line in the earliest accepted file containing it; every usable
+    line counts, also when its task was already loaded or repeated.
     """
     usable = classified_pickups.where(F.col("outcome").isin("loaded", "logged", "repeated"))
     firsts = usable.groupBy("qr_code").agg(
         F.min(F.struct("file_delivered_at", "src_file", "line_no", "vehicle_id")).alias("f")
     )
-    return firsts.join(registry.select("qr_code"), "qr_code", "left_anti").select(
-        "qr_code", F.col("f.vehicle_id").alias("vehicle_id"), F.col("f.src_file").alias("registered_in")
+    return firsts.join(registry.select("qr_code"), "qr_code", "left_anti").select("qr_code", "f.*")
+
+
+def new_qr_codes(classified_pickups: DataFrame, registry: DataFrame) -> DataFrame:
+    """Codes first seen in accepted pickup files, each with its first vehicle and that file."""
+    return first_code_lines(classified_pickups, registry).select(
+        "qr_code", "vehicle_id", F.col("src_file").alias("registered_in")
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .dashboard import utc_day
+from .profile import exact_quartiles
 
 VEHICLE_ID_LENGTH = 20
 QR_CODE_LENGTH = 6
@@ -122,6 +123,37 @@ def lookup_status_counts(api_answers: DataFrame, report_answers: DataFrame) -> D
     )
 
 
+def answer_latencies(answers: DataFrame, served: DataFrame) -> DataFrame:
+    """``route``, ``status`` and latency in milliseconds (``value``) of every answered request.
+
+    Requests without a row in ``served`` were never finished and have a NULL latency.
+    """
+    micros = F.unix_micros("served_at") - F.unix_micros("requested_at")
+    return answers.join(served.select("request_id", "served_at"), "request_id", "left").select(
+        "route", "status", (micros / F.lit(1000.0)).alias("value")
+    )
+
+
+def lookup_latency(latencies: DataFrame) -> DataFrame:
+    """Typical and slowest response times per route and status, with exact percentiles.
+
+    ``latencies`` comes from :func:`answer_latencies` and is read several times; pass a stored
+    table.
+    """
+    group = ["route", "status"]
+    names = {0.5: "median_ms", 0.95: "p95_ms", 0.99: "p99_ms"}
+    totals = latencies.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("value").isNull()).alias("unserved"),
+        F.avg("value").alias("mean_ms"), F.min("value").alias("min_ms"), F.max("value").alias("max_ms"),
+    )
+    percentiles = exact_quartiles(latencies, group, tuple(names)).groupBy(*group).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in names.items()]
+    )
+    return totals.join(percentiles, group, "left").select(
+        *group, "requests", "unserved", "mean_ms", "min_ms", *names.values(), "max_ms"
+    )
+
+
 def report_summaries(report_answers: DataFrame, bi: DataFrame) -> DataFrame:
     """Headline usage of the vehicle behind each resolved dashboard request."""
     is_ride = F.col("event_type") == "ride"

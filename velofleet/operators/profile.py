@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.measures import duration_hours
+from ..functions.measures import duration_hours, ride_distance_meters
 from ..schemas import FeedSpec
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -198,6 +198,69 @@ def anomaly_profile(tail: DataFrame) -> DataFrame:
     return _for_each(names, found, ["rows", "count"])
 
 
+def feed_drift(loaded: DataFrame, history: DataFrame, spec: FeedSpec) -> DataFrame:
+    """How far the measures of each file's loaded rows lie from those of earlier rows.
+
+    ``loaded`` has the typed rows with their file as ``run_id``. ``shift`` is the distance of
+    the means in standard deviations of the earlier rows.
+    """
+    if spec.name == "ride":
+        measures = {
+            "gross_amount": F.col("gross_amount").cast("double"),
+            "duration_hours": duration_hours("time_ride_start", "time_ride_end"),
+            "distance_meters": ride_distance_meters(),
+        }
+    else:
+        measures = {"task_hours": duration_hours("time_task_created", "time_task_resolved")}
+    v = F.col("value")
+    files = _unpivot(loaded, [F.col("run_id").alias("src_file")], measures).groupBy("src_file", "measure").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(v.isNull()).alias("missing"), F.avg(v).alias("mean")
+    )
+    earlier = _unpivot(history, [], measures).groupBy("measure").agg(
+        (F.count_if(v.isNull()) / F.count(F.lit(1))).alias("history_missing_share"),
+        F.avg(v).alias("history_mean"), F.stddev_samp(v).alias("history_stddev"),
+    )
+    shift = F.try_divide(F.col("mean") - F.col("history_mean"), "history_stddev")
+    # One row per measure: small enough to broadcast for any table size.
+    return files.join(F.broadcast(earlier), "measure", "left").select(
+        F.lit(spec.name).alias("feed"), "src_file", "measure", "rows", "missing", "mean",
+        "history_missing_share", "history_mean", "history_stddev", shift.alias("shift"),
+    )
+
+
+def table_previews(deployments: DataFrame, pickups: DataFrame, tail: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` deployments and pickups by creation, and the first rows of the timeline."""
+
+    def first(name: str, rows: DataFrame, *order: str) -> DataFrame:
+        position = F.row_number().over(Window.orderBy(*order))
+        return rows.orderBy(*order).limit(n).select(
+            F.lit(name).alias("table_name"), position.alias("position"), "id", "vehicle_id",
+            "qr_code", "event", "status", "start_ts", "end_ts",
+        )
+
+    text, instant = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+
+    def tasks(table: DataFrame, qr_code: Column) -> DataFrame:
+        return table.select(
+            F.col("task_id").alias("id"), "vehicle_id", qr_code.alias("qr_code"),
+            text.alias("event"), text.alias("status"), F.col("time_task_created").alias("start_ts"),
+            F.col("time_task_resolved").alias("end_ts"),
+        )
+
+    events = tail.select(
+        F.coalesce("ride_id", "pickup_id", "deploy_id").alias("id"), "vehicle_id",
+        text.alias("qr_code"), "event", "status", F.col("ts").alias("start_ts"),
+        instant.alias("end_ts"), "src_file", "line_no",
+    )
+    return (
+        first("deployment", tasks(deployments, text), "start_ts", "id")
+        .unionByName(first("pickup", tasks(pickups, F.col("qr_code")), "start_ts", "id"))
+        .unionByName(
+            first("timeline", events, "vehicle_id", "start_ts", "event", "id", "src_file", "line_no")
+        )
+    )
+
+
 def approx_describe_numeric(rides: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """As :func:`describe_numeric`, with sketch quartiles (rank error <= count / accuracy)."""
     return _numeric_summary(

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, ingest, lookup, profile, timeline, validation
+from ..operators import cycles, dashboard, ingest, lineage, lookup, profile, timeline, validation
 from ..operators import rides as rides_ops
 from ..operators import performance as perf
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
@@ -26,6 +26,13 @@ def _tables(spark: SparkSession, root: str) -> FleetTables:
     return FleetTables(spark, root)
 
 
+def _stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written below the shared scratch root and read back, for jobs that read it often."""
+    path = new_work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 # Last-cycle analysis and the lookup table.
 
 def service_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +72,11 @@ def vehicle_performance(spark: SparkSession, root: str) -> DataFrame:
 # Feed loading: validation, deduplication, duplicate log and QR registry.
 
 def _classified(t: FleetTables, spec: FeedSpec) -> DataFrame:
+    """Classified feed lines; each line is read from the feed and validated once."""
     loaded = t.spark.read.parquet(table_path(t.root, spec.history_table)).select(spec.key)
     feed = t.spark.read.parquet(table_path(t.root, spec.feed_table))
-    return ingest.classify_lines(feed, loaded, spec)
+    marked = _stored(validation.mark_lines(feed, spec), f"{spec.name}-lines")
+    return ingest.classify_marked(marked, loaded, spec)
 
 
 def _ingest(spark: SparkSession, root: str, spec: FeedSpec) -> FleetStore:
@@ -119,6 +128,43 @@ def duplicate_log(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _history(t: FleetTables, spec: FeedSpec) -> DataFrame:
+    return read_table(t.spark, t.root, spec.history_table)
+
+
+def loaded_row_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered file and line behind every loaded row and registered QR code."""
+    t = _tables(spark, root)
+    pickups = _classified(t, PICKUP)
+    parts = [
+        lineage.row_lineage(t.ride_history, _classified(t, RIDE), RIDE),
+        lineage.row_lineage(t.deployment_history, _classified(t, DEPLOYMENT), DEPLOYMENT),
+        lineage.row_lineage(t.pickup_history, pickups, PICKUP),
+        lineage.code_lineage(t.qr_codes, pickups),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Values that a re-delivered line would have changed in the row already loaded."""
+    t = _tables(spark, root)
+    parts = [
+        lineage.redelivery_changes(_history(t, spec), _classified(t, spec), spec)
+        for spec in (RIDE, DEPLOYMENT, PICKUP)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def feed_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Means and gaps of every loaded file's measures beside those of the earlier rows."""
+    t = _tables(spark, root)
+    parts = [
+        profile.feed_drift(ingest.typed_rows(_classified(t, spec), spec), _history(t, spec), spec)
+        for spec in (RIDE, DEPLOYMENT, PICKUP)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def qr_registry(spark: SparkSession, root: str) -> DataFrame:
     """The registry after the pickup feed was loaded, written in full and read back."""
     return spark.read.parquet(refresh_plan.publish_registry(_ingest(spark, root, PICKUP)))
@@ -178,6 +224,28 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.data_quality_report(_bi(spark, root))
 
 
+def cycle_performance_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return cycles.cycle_performance_history(t.ride_history, t.deployment_history, t.pickup_history)
+
+
+def cycle_profitability(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return cycles.cycle_profitability(t.ride_history, t.deployment_history, t.pickup_history)
+
+
+def vehicle_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The whole history of every vehicle that a report request opens, newest rows first."""
+    t = _tables(spark, root)
+    opened = lookup.resolve_vehicles(t.lookup_requests, t.qr_codes).where("status = 308")
+    vehicles = _stored(opened.select("vehicle_id").distinct(), "report-vehicles")
+    rides, deployments = (
+        table.join(vehicles, "vehicle_id", "left_semi") for table in (t.ride_history, t.deployment_history)
+    )
+    bi = _stored(dashboard.performance_for_bi(rides, deployments), "report-rows")
+    return dashboard.vehicle_reports(bi)
+
+
 # Bulk lookups.
 
 def classify_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -198,16 +266,28 @@ def resolve_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return lookup.resolve_vehicles(t.lookup_requests, t.qr_codes)
 
 
-def lookup_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    requests = t.lookup_requests
-    keep = ("route", "requested_at")
-    return lookup.lookup_status_counts(
+def _timed_answers(t: FleetTables) -> tuple[DataFrame, DataFrame]:
+    """Answers to the requests of both routes, with their route and time."""
+    requests, keep = t.lookup_requests, ("route", "requested_at")
+    return (
         lookup.lookup_performance(requests, _lookup_table(t), keep=keep),
         lookup.resolve_vehicles(requests, t.qr_codes, keep=keep),
     )
 
 
+def lookup_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.lookup_status_counts(*_timed_answers(_tables(spark, root)))
+
+
+def lookup_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Response times of the lookup service per route and answer status."""
+    t = _tables(spark, root)
+    columns = ("request_id", "route", "status", "requested_at")
+    api, report = (answers.select(*columns) for answers in _timed_answers(t))
+    latencies = lookup.answer_latencies(api.unionByName(report), t.served_requests)
+    return lookup.lookup_latency(_stored(latencies, "latencies"))
+
+
 def report_summaries(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     answers = lookup.resolve_vehicles(t.lookup_requests, t.qr_codes)
@@ -335,6 +415,11 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
     return profile.preview(_tables(spark, root).ride_history)
 
 
+def table_previews(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return profile.table_previews(t.deployment_history, t.pickup_history, timeline_tail(spark, root))
+
+
 # Jobs that write tables: CSV export, the refresh pipeline and the dashboard table. Each
 # call writes below a fresh folder of the scratch root and returns what it wrote.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOADED_TABLES = ("ride_history", "deployment_history", "pickup_history", "qr_codes")
 FEED_TABLES = ("ride_feed", "deployment_feed", "pickup_feed")
-REQUEST_TABLES = ("lookup_requests",)
+REQUEST_TABLES = ("lookup_requests", "served_requests")
 
 
 def table_path(root: str, name: str) -> str:
