@@ -143,7 +143,7 @@ def test_toxicity_finds_the_sentence(spark):
         rows.append((i, said, int(bad), int(not bad)))
     rows += [(200, None, 0, 1), (201, "", 0, 1)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
-    model = fit_toxicity(labelled.where("doc_id < 80"))
+    model = fit_toxicity(labelled.where("doc_id < 80"), labelled)
     found = score_toxicity(labelled, model).where("doc_id >= 80").collect()
     assert all((r.score >= 0.5) == bool(r.toxic) for r in found)
     assert all(not r.toxic or r.offending == ["you zorgish thing"] for r in found)
@@ -185,7 +185,7 @@ def test_empty_tables(spark, documents):
     assert benchmark_overlap(documents, none.select(F.col("doc_id").alias("item_id"), "text")).where("n_hit > 0").count() == 0
     languages = identify_languages(documents, fit_languages(none)).collect()
     assert {r.lang_pred for r in languages} == {"und"}
-    assert score_toxicity(documents, fit_toxicity(labelled)).where("score >= 0.5").count() == 0
+    assert score_toxicity(documents, fit_toxicity(labelled, documents)).where("score >= 0.5").count() == 0
     assert score_quality(documents, fit_quality(labelled)).count() == documents.count()
     assert score_texts(documents, fit_language_model(none)).where("n_known > 0").count() == 0
 

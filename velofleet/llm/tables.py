@@ -45,3 +45,17 @@ def bounded_sample(rows: DataFrame, by: str, most: int) -> DataFrame:
     return rows.join(F.broadcast(sizes), by).where(share * F.col("sampled_from") < most).drop(
         "sampled_from"
     )
+
+
+def sampled_texts(
+    labels: DataFrame, label: str, documents: DataFrame, most: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """``doc_id``, ``text`` and ``label`` of a bounded sample, and how many labels are 0 and 1.
+
+    Labels are sampled before they meet their texts, so the texts stay where they are and only
+    the ids of the sample, about ``2 * most``, go to every task.
+    """
+    labels = labels.where(F.col(label).isin(0, 1))
+    sizes = {row[label]: row["count"] for row in labels.groupBy(label).count().collect()}
+    sample = bounded_sample(labels, label, most).select("doc_id", label)
+    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), sizes

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velofleet.llm import words
-from velofleet.llm.tables import bounded_sample, read, training_fold
+from velofleet.llm.tables import read, sampled_texts, training_fold
 
 # The scorer is fitted on about this many documents with either label.
 TRAINING_DOCUMENTS = 3_000
@@ -129,12 +129,11 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Se
     return SentenceScorer(weights, bias)
 
 
-def fit_toxicity(labelled: DataFrame) -> SentenceScorer:
-    """Fit the scorer on ``text`` and ``toxic`` (0 or 1) of ``labelled``, from a bounded sample."""
-    labelled = labelled.where("toxic in (0, 1) and text is not null")
-    sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    sample = bounded_sample(labelled, "toxic", TRAINING_DOCUMENTS).select("doc_id", "text", "toxic")
-    rows = sorted(sample.collect(), key=lambda row: (row.doc_id is None, row.doc_id, row.text))
+def fit_toxicity(labels: DataFrame, documents: DataFrame) -> SentenceScorer:
+    """Fit the scorer on a bounded sample of ``labels``, with ``toxic`` 0 or 1 for a doc_id."""
+    known = documents.where("text is not null")
+    sample, sizes = sampled_texts(labels, "toxic", known, TRAINING_DOCUMENTS)
+    rows = sorted(sample.collect(), key=lambda row: (row.doc_id, row.text))
     toxic = np.array([row.toxic == 1 for row in rows], dtype=bool)
     taken = {1: max(toxic.sum(), 1), 0: max((~toxic).sum(), 1)}
     share = {k: sizes.get(k, 0) / max(sum(sizes.values()), 1) / taken[k] for k in taken}
@@ -183,7 +182,7 @@ def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     """Score of every document and its offending sentences, learned from labels not held out."""
     documents = read(spark, root, "documents").select("doc_id", "text")
     labels = read(spark, root, "labels").where(training_fold(5, 0)).select("doc_id", "toxic")
-    scored = score_toxicity(documents, fit_toxicity(documents.join(labels, "doc_id")))
+    scored = score_toxicity(documents, fit_toxicity(labels, documents))
     return scored.select(
         "doc_id",
         F.coalesce(~training_fold(5, 0), F.lit(True)).alias("held_out"),
