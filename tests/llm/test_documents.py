@@ -152,7 +152,7 @@ def test_toxicity_finds_the_sentence(spark):
 def test_quality_ranks_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", "!!! ").upper(), i % 2) for i in range(80)]
     labelled = spark.createDataFrame(rows + [(99, None, 0)], "doc_id long, text string, quality int")
-    model = fit_quality(labelled.where("doc_id < 50"))
+    model = fit_quality(labelled.where("doc_id < 50"), labelled)
     found = score_quality(labelled, model).where("doc_id between 50 and 80").collect()
     assert all((r.score >= 0.5) == bool(r.quality) for r in found)
 
@@ -186,6 +186,6 @@ def test_empty_tables(spark, documents):
     languages = identify_languages(documents, fit_languages(none)).collect()
     assert {r.lang_pred for r in languages} == {"und"}
     assert score_toxicity(documents, fit_toxicity(labelled, documents)).where("score >= 0.5").count() == 0
-    assert score_quality(documents, fit_quality(labelled)).count() == documents.count()
+    assert score_quality(documents, fit_quality(labelled, documents)).count() == documents.count()
     assert score_texts(documents, fit_language_model(none)).where("n_known > 0").count() == 0
 
