@@ -42,3 +42,14 @@ def test_neighbours_match_brute_force(spark):
         hits += len({i for _, i, _ in own} & set(best.tolist()))
     assert hits >= 0.9 * 100
     assert nearest_vectors(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_repeated_vectors_do_not_displace_neighbours(spark):
+    vectors = np.random.default_rng(4).normal(size=(60, 8))
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    often = spark.createDataFrame(rows * 2 + rows[:3] * 30, once.schema)
+    is_query = F.col("vec_id") % 10 == 0
+    found = sorted(nearest_vectors(often, is_query).collect())
+    assert len(found) == 6 * 20
+    assert found == sorted(nearest_vectors(once, is_query).collect())

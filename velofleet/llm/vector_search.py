@@ -173,7 +173,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIG
     width = usable.agg(F.mode(F.size("embedding"), True)).first()[0]
     usable = usable.where(F.size("embedding") == F.lit(width or 0))
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    size = usable.agg(F.count("*"), F.max(squares)).first()
+    size = usable.agg(F.count_distinct("vec_id"), F.max(squares)).first()
+    # A list returns its best rows only, so repeats must not take their places.
+    usable = usable.distinct()
     result = "query_id long, vec_id long, score double"
     ranked = "query_id long, rank int, vec_id long, score double"
     if not size[0]:
