@@ -23,6 +23,29 @@ def test_main_text(spark):
     assert extract_pages(pages.where("false")).count() == 0
 
 
+def test_template_text_inside_articles(spark):
+    """Made-up pages: notices inside articles, marked paragraphs, and a template of few pages."""
+    article = (
+        "<body><article><h1>Title {0}</h1><div><p>Read our offers</div><p class=promo>Buy"
+        "<p>Story <span class='share'>Send</span>{0}<p>All rights reserved</article></body>"
+    )
+    rare = "<body><div class='x'>Rare notice</div><div class='y'>Tale {}</div></body>"
+    other = "<body><table><tr><td>Entry {}</table></body>"
+    copied = "<body><article><p>Copied story</article></body>"
+    rows = [(i, f"http://a.example/{i}", article.format(i)) for i in range(5)]
+    rows += [(10 + i, f"http://b.example/{i}", rare.format(i)) for i in range(4)]
+    rows += [(20 + i, f"http://b.example/{i}", other.format(i)) for i in range(30)]
+    rows += [(60 + i, f"http://c.example/{i}", copied) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_pages(pages).collect()}
+    assert found == (
+        {i: f"Title {i} Story {i}" for i in range(5)}
+        | {10 + i: f"Tale {i}" for i in range(4)}
+        | {20 + i: f"Entry {i}" for i in range(30)}
+        | {60 + i: "Copied story" for i in range(5)}
+    )
+
+
 def test_neighbours_match_brute_force(spark):
     chance = np.random.default_rng(3)
     vectors = chance.normal(size=(400, 12))

@@ -1,18 +1,19 @@
 """Main text of web pages, by deducing the template that a site's pages share.
 
-Pages of one host come from one template. A tag path that belongs to the template occurs the
-same number of times, page by page, as the other paths of the template: they share one
-occurrence vector. Paths are grouped by a fingerprint of that vector; groups that cover
-enough pages are valid equivalence classes, and because a path names its ancestors, the
-classes nest into the template. The text below template paths fills its slots. Slots that
-hold the same text on every page, or whose tags say that they are menus, adverts and the
-like, are furniture; what remains is the page's own text.
+Pages of one host come from a few templates. What belongs to a template, be it an element or a
+line of text, occurs the same number of times, page by page, as the template's other parts:
+they share one occurrence vector. Elements are told apart by their path, which names all open
+elements with their class. A vector that elements have on enough different pages is a valid
+equivalence class, however few of the host's pages that is. Text with the vector of such a
+class is constant text of the template and left out, inside an article too; so is text whose
+tags say that it is a menu, an advert and the like. What remains is the page's own text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from velofleet.llm.tables import materialise, read
 
-# A class of paths is part of a host's template if it covers this many of its pages.
+# Elements that share a vector are a template if they are on this many different pages.
 TEMPLATE_PAGES = 3
-TEMPLATE_SHARE = 0.3
+# Elements nested deeper than this keep the path of their parent.
+DEEPEST = 200
 
 # Elements that never hold main text, and elements that hold nothing else.
 FURNITURE_TAGS = frozenset(
@@ -41,13 +43,32 @@ FURNITURE_WORDS = frozenset(
     widget widgets""".split()
 )
 
-# Elements that take part in paths, and elements that only separate words.
+# Elements that structure a page, elements that only separate words, and those without content.
 _PATH_TAGS = FURNITURE_TAGS | MAIN_TAGS | frozenset("html body div section ul ol dl table".split())
 _BREAK_TAGS = frozenset(
     """address blockquote br caption dd details dt fieldset figure h1 h2 h3 h4 h5 h6 hr legend li
     p pre summary tbody td tfoot th thead tr option""".split()
 )
 
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
+_BLOCK_TAGS = _PATH_TAGS | _BREAK_TAGS
+
+# Open elements that a start tag ends, and the elements around them where the search stops.
+_LISTS, _TABLE = frozenset("ul ol menu".split()), frozenset(["table"])
+_ENDS = {tag: (frozenset("p"), _BLOCK_TAGS - {"p"}) for tag in _BLOCK_TAGS} | {
+    "body": (frozenset(["head"]), frozenset()),
+    "li": (frozenset(["li"]), _LISTS),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "td": (frozenset(["td", "th"]), _TABLE | {"tr"}),
+    "th": (frozenset(["td", "th"]), _TABLE | {"tr"}),
+    "tr": (frozenset(["tr"]), _TABLE),
+    "tbody": (frozenset(["thead", "tbody"]), _TABLE),
+    "tfoot": (frozenset(["thead", "tbody"]), _TABLE),
+}
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -59,36 +80,66 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def page_slots(page: str) -> Iterator[tuple[str, str]]:
-    """Path and raw text of every run of text of a page, in page order.
+def _cut(path: list[tuple[str, str]], tags: frozenset[str], stops: frozenset[str]) -> None:
+    """End the innermost open element of ``tags``, unless one of ``stops`` is inside it."""
+    for i in range(len(path) - 1, 0, -1):
+        if path[i][0] in tags:
+            del path[i:]
+            return
+        if path[i][0] in stops:
+            return
+
 
-    A path lists the open elements that structure a page, each with the words of its class, id
-    and role. Runs start with a space where an element boundary separates words.
+def page_slots(page: str) -> Iterator[tuple[str, str, int]]:
+    """Path, raw text and line number of every run of text of a page, in page order.
+
+    A path lists the open elements, each with the words of its class, id and role. Every
+    element that starts gives its path with an empty text. Runs start with a space where an
+    element boundary separates words; a new line begins there.
     """
     path: list[tuple[str, str]] = [("", "")]
-    at, gap = 0, ""
+    at, gap, line = 0, "", 0
     for found in _MARKUP.finditer(page):
         if found.start() > at:
-            yield path[-1][1], gap + page[at : found.start()]
+            yield path[-1][1], gap + page[at : found.start()], line
             gap = ""
         at = found.end()
         tag = (found[3] or "").lower()
-        if tag in _PATH_TAGS:
-            gap = " "
-            if not found[2]:
-                names = _NAMES.findall(found[4]) if found[4] else ()
-                marks = sorted({w.lower() for n in names for w in _WORDS.findall("".join(n))})
-                step = ".".join([tag, *marks])
-                if not found[4].endswith("/"):
-                    path.append((tag, f"{path[-1][1]}/{step}"))
-            else:
-                depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0] == tag), None)
-                if depth:
-                    del path[depth:]
-        elif tag in _BREAK_TAGS or found[1]:
+        if tag in _BLOCK_TAGS or found[1]:
             gap = " "
+            line += 1
+        if not tag or tag in _VOID_TAGS:
+            continue
+        if found[2]:
+            inner = tag not in _PATH_TAGS
+            _cut(path, frozenset([tag]), _ENDS.get(tag, ("", _BLOCK_TAGS))[1] if inner else frozenset())
+            continue
+        if tag in _ENDS:
+            _cut(path, *_ENDS[tag])
+        names = _NAMES.findall(found[4]) if found[4] else ()
+        marks = sorted({w.lower() for n in names for w in _WORDS.findall("".join(n))})
+        step = f"{path[-1][1]}/{'.'.join([tag, *marks])}" if len(path) <= DEEPEST else path[-1][1]
+        yield step, "", line
+        if not found[4].endswith("/"):
+            path.append((tag, step))
     if at < len(page):
-        yield path[-1][1], gap + page[at:]
+        yield path[-1][1], gap + page[at:], line
+
+
+def _part(path: str, text: str) -> int:
+    """Id of an element, or of a line of text with its place, as a part of a template."""
+    return xxhash.xxh64_intdigest(f"{path}\0{' '.join(text.split())}") - (1 << 63)
+
+
+def _line_parts(slots: list[tuple[str, str, int]]) -> dict[int, int]:
+    """The part that every line with text is. Inline elements do not divide a line."""
+    lines: dict[int, tuple[str, list[str]]] = {}
+    for path, text, line in slots:
+        if line in lines:
+            lines[line][1].append(text)
+        elif text and not text.isspace():
+            lines[line] = path, [text]
+    return {line: _part(path, "".join(texts)) for line, (path, texts) in lines.items()}
 
 
 def _steps(path: str) -> list[list[str]]:
@@ -107,78 +158,72 @@ def is_main(path: str) -> bool:
     return any(step[0] in MAIN_TAGS for step in _steps(path))
 
 
-def main_text(page: str, constant: set[str]) -> str:
-    """Main text of a page whose host's template has the slots ``constant`` in common.
+def main_text(page: str, constant: set[int]) -> str:
+    """Main text of a page whose host's templates have the texts ``constant``.
 
-    If the page has an article, that is its text; otherwise every slot that is neither
-    furniture nor constant is. White space counts as one space.
+    If the page has an article, that is its text; otherwise every slot that is not furniture
+    is. Constant text is left out of both. White space counts as one space.
     """
     kinds: dict[str, tuple[bool, bool]] = {}
     own, main = [], []
-    for path, text in page_slots(page):
+    slots = list(page_slots(page))
+    dropped = {line for line, part in _line_parts(slots).items() if part in constant} if constant else ()
+    for path, text, line in slots:
+        if not text:
+            continue
         if path not in kinds:
             kinds[path] = is_furniture(path), is_main(path)
         furniture, inside = kinds[path]
-        if furniture:
-            own.append(" ")
-            main.append(" ")
-        elif inside:
-            own.append(text)
+        if furniture or line in dropped:
+            text = " "
+        own.append(text)
+        if inside or furniture:
             main.append(text)
-        elif path not in constant:
-            own.append(text)
     chosen = main if any(not part.isspace() for part in main) else own
     return " ".join(html.unescape("".join(chosen)).split())
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often every path occurs on each page, and a hash of its text there."""
+    """How often every element and every line of text occurs on each page."""
     for batch in batches:
         rows: tuple[list, ...] = ([], [], [], [], [])
-        for host, page_id, page in zip(*(batch.column(c) for c in ("host", "page_id", "html"))):
-            slots: dict[str, list[str]] = {}
-            for path, text in page_slots(page.as_py() or ""):
-                if not text.isspace():
-                    slots.setdefault(path, []).append(text)
-            for path, texts in slots.items():
-                digest = xxhash.xxh64_intdigest("".join(texts)) - (1 << 63)
-                for column, value in zip(rows, (host.as_py(), page_id.as_py(), path, len(texts), digest)):
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            page = page or ""
+            slots = list(page_slots(page))
+            parts = Counter((_part(path, ""), False) for path, text, _ in slots if not text)
+            parts.update((part, True) for part in _line_parts(slots).values())
+            page_key = xxhash.xxh64_intdigest(page) - (1 << 63)
+            for (part, is_text), n in parts.items():
+                for column, value in zip(rows, (host, page_key, part, is_text, n)):
                     column.append(value)
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(rows, kinds)],
-            names=["host", "page_id", "path", "n", "digest"],
+            names=["host", "page", "part", "is_text", "n"],
         )
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``constant``: template slots that hold the same text on all its pages.
+    """``host`` and ``constant``: ids of the texts that belong to the host's templates.
 
-    ``pages`` has ``host``, ``page_id`` and ``html``. Occurrence vectors are never gathered: a
-    path's vector is an order-free fingerprint, summed up map-side, so one host may hold most
-    of the pages.
+    ``pages`` has ``host`` and ``html``. Copies of a page count once. Occurrence vectors are
+    never gathered: a vector is an order-free fingerprint, summed up map-side, so one host may
+    hold most of the pages.
     """
     found = pages.mapInArrow(
-        _occurrences, "host string, page_id long, path string, n long, digest long"
-    )
-    paths = materialise(
-        found.groupBy("host", "path").agg(
-            F.expr("bit_xor(xxhash64(page_id, n))").alias("vector"),
-            F.count("*").alias("n_pages"),
-            (F.min("digest") == F.max("digest")).alias("same_text"),
-        ),
-        "page-paths",
+        _occurrences, "host string, page long, part long, is_text boolean, n long"
     )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    valid = (
-        paths.groupBy("host", "vector")
-        .agg(F.max("n_pages").alias("n_pages"))
-        .join(sizes, "host")
-        .where(F.col("n_pages") >= F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("host_pages")))
-        .select("host", "vector")
+    parts = materialise(
+        found.distinct()
+        .groupBy("host", "part", "is_text")
+        .agg(F.expr("bit_xor(xxhash64(page, n))").alias("vector"), F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") >= TEMPLATE_PAGES)
+        .select("host", "part", "is_text", "vector"),
+        "page-parts",
     )
-    slots = paths.join(valid, ["host", "vector"])
-    return slots.where("same_text").groupBy("host").agg(F.collect_set("path").alias("constant"))
+    templates = parts.where(~F.col("is_text")).select("host", "vector").distinct()
+    constant = parts.where("is_text").join(templates, ["host", "vector"], "left_semi")
+    return constant.groupBy("host").agg(F.collect_set("part").alias("constant"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -189,7 +234,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     templates = materialise(
-        deduce_templates(pages.select(host.alias("host"), "page_id", "html")), "templates"
+        deduce_templates(pages.select(host.alias("host"), "html")), "templates"
     ).select(F.col("host").alias("__host"), F.col("constant").alias("__constant"))
 
     @F.arrow_udf("string")
