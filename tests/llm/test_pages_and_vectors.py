@@ -76,3 +76,15 @@ def test_repeated_vectors_do_not_displace_neighbours(spark):
     found = sorted(nearest_vectors(often, is_query).collect())
     assert len(found) == 6 * 20
     assert found == sorted(nearest_vectors(once, is_query).collect())
+
+
+def test_queries_in_small_clusters_find_enough(spark):
+    chance = np.random.default_rng(5)
+    sizes = [40] * 10 + [3] * 10
+    centres = np.repeat(10 * np.eye(len(sizes)), sizes, axis=0)
+    vectors = centres + chance.normal(scale=0.1, size=centres.shape)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") >= 400).groupBy("query_id").count().collect()
+    assert len(found) == 30
+    assert {r["count"] for r in found} == {20}

@@ -80,6 +80,19 @@ class Index:
         far = (self.centroids**2).sum(axis=1) - 2 * lifted @ self.centroids.T
         return np.argsort(far, axis=1, kind="stable")[:, :n]
 
+    def probed_lists(
+        self, queries: np.ndarray, held: np.ndarray, enough: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Lists that every query probes, one query after the other, and how many each has.
+
+        A query goes on to further lists until those probed hold ``enough`` vectors; ``held``
+        says how many each list holds.
+        """
+        order = self.nearest_lists(self.lift(queries, query=True), len(self.centroids))
+        before = np.cumsum(held[order], axis=1) - held[order]
+        chosen = (np.arange(order.shape[1]) < self.probes) | (before < enough)
+        return order[chosen], chosen.sum(axis=1)
+
 
 def _matrix(column: pa.Array) -> np.ndarray:
     values = column.flatten().to_numpy(zero_copy_only=False)
@@ -97,14 +110,18 @@ def scan_list(
     """The ``k`` best rows of a list for one query: positions and exact scores, best first.
 
     ``lifted`` holds the rotated vectors by column, ``aim`` the rotated query. The first rows
-    of the list set the distance to beat.
+    of the list set the distance to beat; the ``k`` best of them are never given up, so a list
+    of ``k`` rows or more always gives ``k``.
     """
     width = len(lifted)
     start = min(len(ids), 4 * k)
     limit = np.inf
+    sure = np.zeros(len(ids), dtype=bool)
     if start > k:
         first = ((lifted[:, :start] - aim[:, None]) ** 2).sum(axis=0)
-        limit = np.partition(first, k - 1)[k - 1]
+        nearest = np.argpartition(first, k - 1)[:k]
+        limit = first[nearest].max()
+        sure[nearest] = True
     alive = np.arange(len(ids))
     partial = np.zeros(len(ids))
     for at in range(0, width, COLUMN_BLOCK):
@@ -114,6 +131,7 @@ def scan_list(
         read_so_far = min(at + COLUMN_BLOCK, width)
         slack = (1 + CERTAINTY / np.sqrt(read_so_far)) ** 2 if read_so_far < width else 1 + 1e-9
         keep = partial * (width / read_so_far) <= limit * slack + 1e-12
+        keep |= sure[alive]
         alive, partial = alive[keep], partial[keep]
     scores = _products(vectors[alive], query)
     best = np.lexsort((ids[alive], -scores))[:k]
@@ -166,7 +184,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIG
     go to the smaller vec_id, and a query never finds its own id. Rows without an id, NULL or
     zero vectors, and vectors with NULL or non-finite components take no part, nor do vectors
     of another length than most. Repeated rows count once. A query with fewer candidates than
-    ``neighbours`` gets what its lists hold.
+    ``neighbours`` gets all of them.
     """
     spark = vectors.sparkSession
     usable = _usable(vectors)
@@ -187,28 +205,38 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIG
     index = Index(_matrix(sample.column("embedding").combine_chunks()), size[1] ** 0.5, neighbours)
     if size[0] <= 4 * neighbours:
         index.probes = len(index.centroids)
+    n_lists = len(index.centroids)
     shared = spark.sparkContext.broadcast(index)
 
-    @F.arrow_udf("array<int>")
-    def lists(embedding: pa.Array, probes: pa.Array) -> pa.Array:
+    @F.arrow_udf("int")
+    def own_list(embedding: pa.Array) -> pa.Array:
         if not len(embedding):
-            return pa.array([], pa.list_(pa.int32()))
-        n = probes[0].as_py()
-        lifted = shared.value.lift(_matrix(embedding), query=n > 1)
-        own = shared.value.nearest_lists(lifted, n).astype(np.int32)
-        offsets = pa.array(np.arange(len(own) + 1, dtype=np.int32) * own.shape[1])
-        return pa.ListArray.from_arrays(offsets, pa.array(own.ravel()))
+            return pa.array([], pa.int32())
+        lifted = shared.value.lift(_matrix(embedding))
+        return pa.array(shared.value.nearest_lists(lifted, 1)[:, 0].astype(np.int32))
 
     # Lists and the queries that probe them are cut into blocks by a hash, so a list that
     # holds a large part of all vectors is spread over many tasks.
     placed = materialise(
-        usable.select("*", is_query.alias("is_query"), F.element_at(lists("embedding", F.lit(1)), 1).alias("list")),
+        usable.select("*", is_query.alias("is_query"), own_list("embedding").alias("list")),
         "indexed",
     )
     n_queries = F.count_if("is_query")
-    sizes = placed.groupBy("list").agg(F.count("*").alias("n")).select(
-        "list", F.ceil(F.col("n") / BLOCK_VECTORS).alias("n_blocks")
-    )
+    counts = placed.groupBy("list").agg(F.count("*").alias("n"))
+    sizes = counts.select("list", F.ceil(F.col("n") / BLOCK_VECTORS).alias("n_blocks"))
+    held = np.zeros(n_lists, dtype=np.int64)
+    for row in counts.collect():
+        held[row["list"]] = row["n"]
+
+    @F.arrow_udf("array<int>")
+    def probed(embedding: pa.Array) -> pa.Array:
+        if not len(embedding):
+            return pa.array([], pa.list_(pa.int32()))
+        # One more, as the query itself is in a list.
+        found, n = shared.value.probed_lists(_matrix(embedding), held, neighbours + 1)
+        offsets = pa.array(np.append(0, np.cumsum(n)).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(found.astype(np.int32)))
+
     parts = F.greatest(F.ceil(placed.agg(n_queries).first()[0] / F.lit(BLOCK_QUERIES)), F.lit(1))
     stored = placed.join(F.broadcast(sizes), "list").select(
         "vec_id",
@@ -219,7 +247,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIG
     )
     probing = (
         placed.where("is_query")
-        .select("vec_id", "embedding", F.explode(lists("embedding", F.lit(index.probes))).alias("list"))
+        .select("vec_id", "embedding", F.explode(probed("embedding")).alias("list"))
         .join(F.broadcast(sizes), "list")
         .select(
             F.col("vec_id").alias("query_id"),
