@@ -1,0 +1,40 @@
+"""Positions of rows in sorted groups of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from velofleet.llm.tables import materialise
+
+
+def with_positions(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
+    """``rows`` with ``position``, counted from 0 within ``group`` in the order of ``order``.
+
+    Rows are dealt over tasks by range, so a large group is sorted by many tasks. Each task
+    numbers its own rows; what lies before them follows from one count per task and group.
+    ``group`` columns must not be NULL. Rows equal in ``order`` get their positions in any
+    order. ``rows`` is read twice, so pass a written table if it is costly to compute.
+    """
+    by = [*group, *order]
+    dealt = materialise(
+        rows.repartitionByRange(*by)
+        .sortWithinPartitions(*by)
+        .withColumn("__row", F.monotonically_increasing_id()),
+        "sorted",
+    ).withColumn("__task", F.shiftright("__row", 33))
+    counts = dealt.groupBy(*group, "__task").agg(
+        F.min("__row").alias("__first"), F.count("*").alias("__rows")
+    )
+    ahead = F.sum("__rows").over(
+        Window.partitionBy(*group).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts = counts.select(
+        *group, "__task", (F.coalesce(ahead, F.lit(0)) - F.col("__first")).alias("__shift")
+    )
+    return (
+        dealt.join(starts, [*group, "__task"])
+        .withColumn("position", F.col("__row") + F.col("__shift"))
+        .select(*rows.columns, "position")
+    )
