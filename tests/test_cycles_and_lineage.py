@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from velofleet.operators.cycles import cycle_performance_history, cycle_profitability
+from velofleet.operators.cycles import cycle_performance_history, cycle_profitability, cycle_spans
 from velofleet.operators.dashboard import performance_for_bi, vehicle_reports
 from velofleet.operators.ingest import classify_lines, typed_rows
 from velofleet.operators.lineage import code_lineage, redelivery_changes, row_lineage
@@ -46,7 +46,7 @@ def test_best_rides_of_every_cycle(fleet):
 
 
 def test_cycle_profitability(fleet):
-    found = {r.deployment_id: r[4:] for r in cycle_profitability(*fleet).collect()}
+    found = {r.deployment_id: r[4:] for r in cycle_profitability(fleet[0], cycle_spans(*fleet[1:])).collect()}
     assert found == {
         "d1": (48.0, 2, 1, Decimal(5), 2.0, 5 / 48),
         "d2": (None, 0, 0, None, None, None),

@@ -89,13 +89,14 @@ def cycle_performance_history(
     )
 
 
-def cycle_profitability(rides: DataFrame, deployments: DataFrame, pickups: DataFrame) -> DataFrame:
+def cycle_profitability(rides: DataFrame, spans: DataFrame) -> DataFrame:
     """Per deployment: hours on the street until the pickup, and what they earned.
 
+    ``spans`` comes from :func:`cycle_spans` and is read several times; pass a stored table.
+
     Rides that start once the vehicle was picked up are counted apart and earn nothing here.
     Of deployments resolved at one instant only the one with the greatest id has rides.
     """
-    spans = cycle_spans(deployments, pickups)
     late = F.coalesce(F.col("time_ride_start") >= F.col("cycle.picked_up"), F.lit(False))
     hours = duration_hours("time_ride_start", "time_ride_end")
     earned = (
@@ -122,3 +123,20 @@ def cycle_profitability(rides: DataFrame, deployments: DataFrame, pickups: DataF
             F.try_divide(F.col("revenue").cast("double"), "street_hours").alias("revenue_per_street_hour"),
         )
     )
+
+
+def best_and_worst(profits: DataFrame) -> DataFrame:
+    """Each vehicle's most and least profitable cycle, by revenue per street hour.
+
+    ``profits`` comes from :func:`cycle_profitability`. Cycles without that figure don't
+    compete, and a vehicle with fewer than two others has no row. Of equal cycles the latest
+    is the best and the earliest the worst.
+    """
+    place = F.struct("revenue_per_street_hour", "street_start", "deployment_id")
+    ends = profits.where("revenue_per_street_hour is not null").groupBy("vehicle_id").agg(
+        F.max(place).alias("best"), F.min(place).alias("worst"), F.count(F.lit(1)).alias("n")
+    )
+    rows = F.array(*[F.struct(F.lit(c).alias("cycle"), F.col(c).alias("c")) for c in ("best", "worst")])
+    return ends.where("n > 1").select(F.inline(rows)).select(
+        "cycle", "c.revenue_per_street_hour", F.col("c.deployment_id").alias("last_deployment_id")
+    )

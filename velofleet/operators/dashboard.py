@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import duration_hours, ride_distance_meters, round_half_away
 from .asof import newest_first_position, running_count, running_latest
+from .spread import join_per_key, with_positions
 
 BI_COLUMNS = (
     "vehicle_id", "event_type", "event_id", "last_deployment_id", "ts",
@@ -58,7 +59,11 @@ def performance_for_bi(
     rides: DataFrame, deployments: DataFrame, bucket_seconds: int | None = None
 ) -> DataFrame:
     """The dashboard table: every event with ``last_deployment_id`` filled for rides."""
-    events = bi_events(rides, deployments)
+    return attribute_rides(bi_events(rides, deployments), bucket_seconds).select(*BI_COLUMNS)
+
+
+def attribute_rides(events: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """``events`` with every ride's ``last_deployment_id`` set anew from the deployments among them."""
     # Deployments sort before rides at the same instant, so a ride sees them all.
     kind = F.when(_is_deployment(), F.lit(0)).otherwise(F.lit(1))
     attributed = running_latest(
@@ -72,16 +77,39 @@ def performance_for_bi(
     return attributed.withColumn(
         "last_deployment_id",
         F.when(_is_deployment(), F.col("event_id")).otherwise(F.col("_attributed")),
-    ).select(*BI_COLUMNS)
+    ).drop("_attributed")
+
+
+def bi_window(
+    rides: DataFrame, deployments: DataFrame, start: dt.datetime | str, end: dt.datetime | str
+) -> DataFrame:
+    """Dashboard rows with ``start <= ts < end``, from the rides of that window alone.
+
+    What the window must know of earlier times is one deployment per vehicle: the last one
+    resolved before it. The filter on time reaches the scan of the rides.
+    """
+    start, end = (F.lit(t).cast("timestamp") for t in (start, end))
+    resolved, started = F.col("time_task_resolved"), F.col("time_ride_start")
+    last = F.max(F.struct("time_task_resolved", "task_id", "time_task_created"))
+    before = deployments.where(resolved < start).groupBy("vehicle_id").agg(last.alias("d"))
+    known = deployments.where((resolved >= start) & (resolved < end)).unionByName(
+        before.select("vehicle_id", "d.*"), allowMissingColumns=True
+    )
+    inside = rides.where((started >= start) & (started < end))
+    return performance_for_bi(inside, known).where(F.col("ts") >= start)
+
+
+def presentation_order() -> list[Column]:
+    """By vehicle, newest event first."""
+    return [F.col("vehicle_id"), F.col("ts").desc(), F.col("event_type"), F.col("event_id")]
 
 
-def order_events(df: DataFrame, descending: bool = True) -> DataFrame:
-    """Presentation order: by vehicle, then time (newest first by default).
+def order_events(df: DataFrame) -> DataFrame:
+    """Rows in presentation order.
 
     Meant for final output only; an order set before a shuffle promises nothing after it.
     """
-    ts = F.col("ts").desc() if descending else F.col("ts").asc()
-    return df.orderBy(F.col("vehicle_id").asc(), ts, F.col("event_id").asc())
+    return df.orderBy(*presentation_order())
 
 
 def register_bi_view(bi: DataFrame, name: str = "performance_for_bi") -> DataFrame:
@@ -122,7 +150,8 @@ def filter_bi(
     """Dashboard rows with ``start <= ts < end`` and, when given, the listed vehicles/cycles.
 
     Vehicle filters reach the scan (``vehicle_id`` is the attribution's partition key);
-    time filters stay above the attribution, as they must.
+    time filters stay above the attribution. :func:`bi_window` is the faster way to a window
+    when the table isn't stored, and :func:`cycle_rows` serves any number of cycles.
     """
     out = bi
     if vehicles is not None:
@@ -136,6 +165,30 @@ def filter_bi(
     return out
 
 
+def cycle_rows(bi: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Dashboard rows of the deployment cycles in ``chosen``, with that table's columns first.
+
+    ``chosen`` has one row per deployment, named by ``last_deployment_id``.
+    """
+    names = [c for c in chosen.columns if c != "last_deployment_id"]
+    return join_per_key(bi, chosen, "last_deployment_id").select(*names, *bi.columns)
+
+
+def bi_export(bi: DataFrame, path: str) -> DataFrame:
+    """Write the dashboard table to ``path`` in presentation order and return it read back.
+
+    Order is by vehicle, then newest event first (see :func:`order_events`). ``position``
+    numbers all rows from 1; read by name, the files hold them in that order. ``bi`` is read
+    several times; pass a stored table.
+    """
+    numbered = with_positions(bi, [], presentation_order())
+    position = (F.col("position") + 1).alias("position")
+    numbered.select(position, *bi.columns).repartitionByRange("position").sortWithinPartitions(
+        "position"
+    ).write.parquet(path)
+    return bi.sparkSession.read.parquet(path)
+
+
 def _ride_measures(is_ride: Column) -> list[Column]:
     return [
         F.sum(F.when(is_ride, F.col("gross_amount"))).alias("revenue"),
@@ -194,7 +247,7 @@ def usage_by_period(rides: DataFrame, grains: Sequence[str] = ("day", "week", "m
     daily = rides.select(
         "vehicle_id", "gross_amount", utc_day("time_ride_start").alias("day"),
         duration_hours("time_ride_start", "time_ride_end").alias("duration_hours"),
-        ride_distance_meters().alias("distance_meters"),
+        round_half_away(ride_distance_meters()).alias("distance_meters"),
     ).groupBy("vehicle_id", "day").agg(F.count(F.lit(1)).alias("rides"), *_ride_measures(F.lit(True)))
     periods = F.array(*[
         F.struct(F.lit(g).alias("grain"), F.trunc("day", g).alias("period_start"), owner.alias("owner"))

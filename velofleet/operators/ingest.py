@@ -198,3 +198,23 @@ def updated_registry(registry: DataFrame, classified_pickups: DataFrame) -> Data
         "qr_code", "vehicle_id", F.lit(None).cast("string").alias("registered_in")
     )
     return existing.unionByName(new_qr_codes(classified_pickups, registry))
+
+
+def rows_to_redeliver(classified: DataFrame, history_keys: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Keys that rejected files contain and that no load brought in, with their last such file.
+
+    ``lines`` counts the lines with the key in rejected files, ``invalid_lines`` those that
+    break a rule themselves; the others only had bad company.
+    """
+    key = spec.key
+    loaded = classified.where("outcome = 'loaded'").select(key).unionByName(history_keys.select(key))
+    rejected = classified.where(F.col("outcome").isin("invalid", "rejected") & F.col(key).isNotNull())
+    last = F.max(F.struct("file_delivered_at", "src_file")).alias("last")
+    missing = rejected.groupBy(key).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("outcome") == "invalid").alias("invalid_lines"), last,
+    ).join(loaded, key, "left_anti")
+    return missing.select(
+        F.lit(spec.name).alias("feed"), F.col(key).alias("id"), "lines", "invalid_lines",
+        "last.src_file", F.col("last.file_delivered_at").alias("delivered_at"),
+    )

@@ -3,8 +3,8 @@
 Requests are a DataFrame, answered with joins rather than one query per request. A key is
 a vehicle id when it has exactly 20 characters and a QR code when it has exactly 6; nothing
 is trimmed or case-folded. The stored side is aggregated to one row per key first (with the
-number of matches), so every request yields exactly one answer and a popular key costs a
-many-to-one join that adaptive execution can split when it is hot.
+number of matches), so every request yields exactly one answer, and the requests for a popular
+key are split over tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .dashboard import utc_day
 from .profile import exact_quartiles
+from .spread import join_per_key
 
 VEHICLE_ID_LENGTH = 20
 QR_CODE_LENGTH = 6
@@ -52,7 +53,7 @@ def lookup_performance(requests: DataFrame, lookup_table: DataFrame,
     stored = lookup_table.groupBy("lookup").agg(
         F.count(F.lit(1)).alias("_n"), F.min("response").alias("_response")
     )
-    joined = api.join(stored, "lookup", "left")
+    joined = join_per_key(api, stored, "lookup", "left")
     status = (
         F.when(F.col("_kind") == "invalid", F.lit(400))
         .when(F.col("_n").isNull(), F.lit(404))
@@ -93,12 +94,10 @@ def resolve_vehicles(
     report = requests.where(F.col("route") == "report").select(
         "request_id", "lookup", *keep, key_kind().alias("_kind")
     )
-    keys = _registry_keys(qr_codes)
-    joined = report.join(
-        keys, (report["lookup"] == keys["_key"]) & (report["_kind"] == keys["_kind"]), "left"
-    )
+    keys = _registry_keys(qr_codes).withColumnRenamed("_key", "lookup")
+    joined = join_per_key(report, keys, ["lookup", "_kind"], "left")
     status = (
-        F.when(report["_kind"] == "invalid", F.lit(400))
+        F.when(F.col("_kind") == "invalid", F.lit(400))
         .when(F.col("_n").isNull(), F.lit(404))
         .when(F.col("_n") == 1, F.lit(308))
         .otherwise(F.lit(500))
@@ -154,6 +153,34 @@ def lookup_latency(latencies: DataFrame) -> DataFrame:
     )
 
 
+def latency_over_time(requests: DataFrame) -> DataFrame:
+    """Response times of every load test by the minute in which requests were sent.
+
+    Minutes count from a test's first request. Unanswered requests have no latency. ``requests``
+    is read several times.
+    """
+    begin = requests.groupBy("test_id").agg(F.min("sent_at").alias("_begin"))
+    since = F.unix_micros("sent_at") - F.unix_micros("_begin")
+    latency = (F.unix_micros("answered_at") - F.unix_micros("sent_at")) / F.lit(1000.0)
+    timed = join_per_key(requests, begin, "test_id").select(
+        "test_id", F.floor(since / F.lit(60_000_000)).alias("minute"), latency.alias("value")
+    )
+    group = ["test_id", "minute"]
+    totals = timed.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("value").isNull()).alias("unanswered"),
+        F.avg("value").alias("mean_ms"), F.max("value").alias("max_ms"),
+    )
+    percentiles = exact_quartiles(timed, group, (0.5, 0.95)).groupBy(*group).agg(
+        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median_ms"),
+        F.max(F.when(F.col("p") == 0.95, F.col("q"))).alias("p95_ms"),
+    )
+    start = F.timestamp_micros(F.unix_micros("_begin") + F.col("minute") * 60_000_000)
+    return totals.join(begin, "test_id").join(percentiles, group, "left").select(
+        *group, start.alias("minute_start"), "requests", "unanswered", "mean_ms", "median_ms",
+        "p95_ms", "max_ms",
+    )
+
+
 def report_summaries(report_answers: DataFrame, bi: DataFrame) -> DataFrame:
     """Headline usage of the vehicle behind each resolved dashboard request."""
     is_ride = F.col("event_type") == "ride"

@@ -10,16 +10,20 @@ vehicle id or any QR code seen on it. It is built from:
   cut again to the five newest rows;
 * one JSON array per vehicle, stored under the vehicle id and under each of its QR codes.
 
-Per-vehicle windows here only ever see bounded inputs: the last cycle of each vehicle, or a
-``row_number() <= k`` filter that Spark turns into a group limit applied before the shuffle.
+No task holds all rides of a vehicle. Rides meet their vehicle's bounds in a join that splits
+hot vehicles, every task then keeps its best ``k`` rides of a vehicle (Spark applies
+``row_number() <= k`` before the shuffle too), and only those are ranked against each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import ride_distance_meters
+from .spread import join_per_key, with_positions
 
 TOP_K = 5
 
@@ -57,16 +61,20 @@ def rides_in_last_cycle(rides: DataFrame, bounds: DataFrame) -> DataFrame:
     b = bounds.where(
         F.col("last_deployment_resolved").isNotNull() & F.col("last_pickup_created").isNotNull()
     )
-    d, p, start = F.col("last_deployment_resolved"), F.col("last_pickup_created"), F.col("time_ride_start")
-    return rides.join(b, "vehicle_id").where((start > d) & ((start < p) | (p < d)))
+    d, p = F.col("last_deployment_resolved"), F.col("last_pickup_created")
+    return join_per_key(rides, b, "vehicle_id").where(in_last_cycle(d, p))
+
+
+def in_last_cycle(deployed: Column, picked_up: Column) -> Column:
+    """Whether a ride starts in the cycle that its vehicle's latest service times bound."""
+    start = F.col("time_ride_start")
+    return (start > deployed) & ((start < picked_up) | (picked_up < deployed))
 
 
-def revenue_window(nulls_first: bool = True) -> Window:
+def revenue_order(nulls_first: bool = True) -> list[Column]:
     amount = F.col("gross_amount")
     amount_order = amount.desc_nulls_first() if nulls_first else amount.desc_nulls_last()
-    return Window.partitionBy("vehicle_id").orderBy(
-        amount_order, F.col("time_ride_start").desc(), F.col("ride_id").asc()
-    )
+    return [amount_order, F.col("time_ride_start").desc(), F.col("ride_id").asc()]
 
 
 def last_cycle_rides(
@@ -81,9 +89,10 @@ def last_cycle_rides(
     counted = rides_in_last_cycle(
         rides.select("vehicle_id", "ride_id", "time_ride_start", "gross_amount"), bounds
     )
-    return counted.select(
+    ranked = with_positions(counted, ["vehicle_id"], revenue_order(nulls_first))
+    return ranked.select(
         "vehicle_id", "ride_id", "time_ride_start", "gross_amount",
-        F.row_number().over(revenue_window(nulls_first)).cast("int").alias("revenue_rank"),
+        (F.col("position") + 1).cast("int").alias("revenue_rank"),
     )
 
 
@@ -100,24 +109,32 @@ def top_rides(
         ),
         bounds,
     )
-    ranked = counted.withColumn(
-        "revenue_rank", F.row_number().over(revenue_window(nulls_first)).cast("int")
-    ).where(F.col("revenue_rank") <= k)
+    return best_rides(counted, k, nulls_first)
+
+
+def best_rides(
+    counted: DataFrame, k: int = TOP_K, nulls_first: bool = True, by: Sequence[str] = ("vehicle_id",)
+) -> DataFrame:
+    """The ``k`` best-ranked of the given rides for every value of ``by``."""
+    order = Window.partitionBy(*by).orderBy(*revenue_order(nulls_first))
+    ranked = counted.withColumn("revenue_rank", F.row_number().over(order).cast("int")).where(
+        F.col("revenue_rank") <= k
+    )
     return ranked.select(
-        "vehicle_id", "ride_id", "time_ride_start",
+        *by, "ride_id", "time_ride_start",
         F.col("gross_amount").alias("revenue"),
         ride_distance_meters().alias("distance_meters"),
         "start_lat", "start_lng", "end_lat", "end_lng", "revenue_rank",
     )
 
 
-def recent_deployments(deployments: DataFrame, k: int = TOP_K) -> DataFrame:
+def recent_deployments(
+    deployments: DataFrame, k: int = TOP_K, by: Sequence[str] = ("vehicle_id",)
+) -> DataFrame:
     """Each vehicle's ``k`` most recently created deployments (ties by task id)."""
-    w = Window.partitionBy("vehicle_id").orderBy(
-        F.col("time_task_created").desc(), F.col("task_id").asc()
-    )
+    w = Window.partitionBy(*by).orderBy(F.col("time_task_created").desc(), F.col("task_id").asc())
     return (
-        deployments.select("vehicle_id", "task_id", "time_task_created")
+        deployments.select(*by, "task_id", "time_task_created")
         .withColumn("recency", F.row_number().over(w).cast("int"))
         .where(F.col("recency") <= k)
     )
@@ -127,12 +144,21 @@ def performance_feed(
     rides: DataFrame, deployments: DataFrame, pickups: DataFrame, k: int = TOP_K,
     nulls_first: bool = True,
 ) -> DataFrame:
-    """Per vehicle, the ``k`` newest rows among its top rides and latest deployments.
+    """Per vehicle, the ``k`` newest rows among its top rides and latest deployments."""
+    return newest_of(
+        top_rides(rides, deployments, pickups, k, nulls_first), recent_deployments(deployments, k), k
+    )
+
+
+def newest_of(
+    best: DataFrame, recent: DataFrame, k: int = TOP_K, by: Sequence[str] = ("vehicle_id",)
+) -> DataFrame:
+    """The ``k`` newest of the best rides and recent deployments for every value of ``by``.
 
     Ties on time are broken by event kind, then id, so the result is deterministic.
     """
-    ride_rows = top_rides(rides, deployments, pickups, k, nulls_first).select(
-        "vehicle_id",
+    ride_rows = best.select(
+        *by,
         F.lit("ride").alias("event"),
         F.lit(None).cast("string").alias("task_id"),
         "ride_id",
@@ -140,8 +166,8 @@ def performance_feed(
         "distance_meters", "start_lat", "start_lng", "end_lat", "end_lng",
         F.col("time_ride_start").alias("ts"),
     )
-    deployment_rows = recent_deployments(deployments, k).select(
-        "vehicle_id",
+    deployment_rows = recent.select(
+        *by,
         F.lit("deployment").alias("event"),
         "task_id",
         F.lit(None).cast("string").alias("ride_id"),
@@ -149,14 +175,14 @@ def performance_feed(
             "revenue", "distance_meters", "start_lat", "start_lng", "end_lat", "end_lng")],
         F.col("time_task_created").alias("ts"),
     )
-    w = Window.partitionBy("vehicle_id").orderBy(
+    w = Window.partitionBy(*by).orderBy(
         F.col("ts").desc(), F.col("event").asc(), F.coalesce("ride_id", "task_id").asc()
     )
     feed = ride_rows.unionByName(deployment_rows).withColumn(
         "position", F.row_number().over(w).cast("int")
     ).where(F.col("position") <= k)
     return feed.select(
-        "vehicle_id", "position", "event", "task_id", "ride_id", "revenue", "distance_meters",
+        *by, "position", "event", "task_id", "ride_id", "revenue", "distance_meters",
         "start_lat", "start_lng", "end_lat", "end_lng", "ts",
     )
 
@@ -166,17 +192,17 @@ def qr_aliases(pickups: DataFrame) -> DataFrame:
     return pickups.select("vehicle_id", "qr_code").distinct()
 
 
-def responses(feed: DataFrame) -> DataFrame:
-    """One JSON array per vehicle, elements in position order, NULL fields left out.
+def responses(feed: DataFrame, by: Sequence[str] = ("vehicle_id",)) -> DataFrame:
+    """One JSON array per value of ``by``, elements in position order, NULL fields left out.
 
     A vehicle contributes at most ``k`` feed rows, so the collected array is bounded.
     """
     element = F.struct(*[F.col(c) for c in RESPONSE_FIELDS])
-    collected = feed.groupBy("vehicle_id").agg(
+    collected = feed.groupBy(*by).agg(
         F.sort_array(F.collect_list(F.struct(F.col("position"), element.alias("e")))).alias("xs")
     )
     return collected.select(
-        "vehicle_id",
+        *by,
         F.to_json(F.transform("xs", lambda x: x["e"])).alias("response"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import duration_hours, ride_distance_meters
+from .spread import join_per_key
 
 
 def ride_distance(rides: DataFrame) -> DataFrame:
@@ -44,9 +45,11 @@ def service_coverage(rides: DataFrame, deployments: DataFrame, pickups: DataFram
     d, p, start = F.col("last_deployment_resolved"), F.col("last_pickup_created"), F.col("time_ride_start")
     in_cycle = d.isNotNull() & p.isNotNull() & (start > d) & ((start < p) | (p < d))
     ride_counts = (
-        rides.select("vehicle_id", "time_ride_start")
-        .join(per_vehicle.select("vehicle_id", "last_deployment_resolved", "last_pickup_created"),
-              "vehicle_id", "left")
+        join_per_key(
+            rides.select("vehicle_id", "ride_id", "time_ride_start"),
+            per_vehicle.select("vehicle_id", "last_deployment_resolved", "last_pickup_created"),
+            "vehicle_id", "left",
+        )
         .groupBy("vehicle_id")
         .agg(F.count(F.lit(1)).alias("rides"), F.count_if(in_cycle).alias("last_cycle_rides"))
     )
@@ -73,7 +76,8 @@ def pricing_model(rides: DataFrame) -> DataFrame:
 
     Solved from centred second moments gathered in one aggregation (normal equations of a
     two-feature model), so the fit is a single distributed pass and returns a one-row
-    DataFrame without collecting anything.
+    DataFrame without collecting anything. Too few or too uniform rides determine no fit; its
+    values are then NULL.
     """
     train = rides.select(
         F.col("gross_amount").cast("double").alias("y"),
@@ -88,14 +92,16 @@ def pricing_model(rides: DataFrame) -> DataFrame:
         F.covar_pop("x1", "y").alias("c1y"), F.covar_pop("x2", "y").alias("c2y"),
     )
     det = F.col("c11") * F.col("c22") - F.col("c12") * F.col("c12")
-    b1 = (F.col("c22") * F.col("c1y") - F.col("c12") * F.col("c2y")) / det
-    b2 = (F.col("c11") * F.col("c2y") - F.col("c12") * F.col("c1y")) / det
-    solved = m.select("*", b1.alias("per_minute"), b2.alias("per_km"))
+    b1 = (F.col("c22") * F.col("c1y") - F.col("c12") * F.col("c2y"))
+    b2 = (F.col("c11") * F.col("c2y") - F.col("c12") * F.col("c1y"))
+    solved = m.select(
+        "*", F.try_divide(b1, det).alias("per_minute"), F.try_divide(b2, det).alias("per_km")
+    )
     intercept = F.col("my") - F.col("per_minute") * F.col("m1") - F.col("per_km") * F.col("m2")
     explained = F.col("per_minute") * F.col("c1y") + F.col("per_km") * F.col("c2y")
     return solved.select(
         intercept.alias("intercept"), "per_minute", "per_km",
-        (explained / F.col("cyy")).alias("r2"), F.col("rows").cast("long").alias("rows"),
+        F.try_divide(explained, F.col("cyy")).alias("r2"), F.col("rows").cast("long").alias("rows"),
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import MEAN_EARTH_RADIUS_KM, clock_minutes, haversine
 from ..functions.parsing import parse_number, parse_time
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
+from ..sources.tables import stored
 from .asof import running_latest
 
 EVENT_COLUMNS = (
@@ -112,9 +113,12 @@ def with_status(events: DataFrame, bucket_seconds: int | None = None) -> DataFra
 
 
 def status_timeline(ride_feed: DataFrame, deployment_feed: DataFrame, pickup_feed: DataFrame) -> DataFrame:
-    return with_status(timeline_events(ride_feed, deployment_feed, pickup_feed)).select(
-        *EVENT_COLUMNS, "status"
-    )
+    """Every event with the latest service status of its vehicle.
+
+    Events are parsed once and stored, since filling the status reads them several times.
+    """
+    events = stored(timeline_events(ride_feed, deployment_feed, pickup_feed), "timeline-events")
+    return with_status(events).select(*EVENT_COLUMNS, "status")
 
 
 def timeline_tail(ride_feed: DataFrame, deployment_feed: DataFrame, pickup_feed: DataFrame) -> DataFrame:
@@ -139,7 +143,7 @@ def timeline_tail(ride_feed: DataFrame, deployment_feed: DataFrame, pickup_feed:
         & (F.col("ts") > F.col("last_pickup_start"))
         & (F.col("event") != "ride_end")
     )
-    return with_status(kept).select(*EVENT_COLUMNS, "last_deploy_end", "last_pickup_start", "status")
+    return with_status(stored(kept, "tail-events")).select(*EVENT_COLUMNS, "last_deploy_end", "last_pickup_start", "status")
 
 
 def offending_rides(tail: DataFrame) -> DataFrame:

@@ -11,14 +11,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cycles, dashboard, ingest, lineage, lookup, profile, timeline, validation
+from ..operators import (
+    cycles, dashboard, ingest, lineage, lookup, map_tiles, profile, serving, timeline, validation,
+)
 from ..operators import rides as rides_ops
 from ..operators import performance as perf
 from ..schemas import DEPLOYMENT, PICKUP, RIDE, FeedSpec
 from ..session import new_work_dir
 from ..sources import csv_feed
 from ..sources.store import FleetStore
-from ..sources.tables import FleetTables, read_table, table_path
+from ..sources.tables import FleetTables, read_table, stored, table_path
+from . import bi_update
 from . import refresh as refresh_plan
 
 
@@ -26,13 +29,6 @@ def _tables(spark: SparkSession, root: str) -> FleetTables:
     return FleetTables(spark, root)
 
 
-def _stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """``frame`` written below the shared scratch root and read back, for jobs that read it often."""
-    path = new_work_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 # Last-cycle analysis and the lookup table.
 
 def service_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +71,7 @@ def _classified(t: FleetTables, spec: FeedSpec) -> DataFrame:
     """Classified feed lines; each line is read from the feed and validated once."""
     loaded = t.spark.read.parquet(table_path(t.root, spec.history_table)).select(spec.key)
     feed = t.spark.read.parquet(table_path(t.root, spec.feed_table))
-    marked = _stored(validation.mark_lines(feed, spec), f"{spec.name}-lines")
+    marked = stored(validation.mark_lines(feed, spec), f"{spec.name}-lines")
     return ingest.classify_marked(marked, loaded, spec)
 
 
@@ -165,6 +161,16 @@ def feed_drift(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def rows_to_redeliver(spark: SparkSession, root: str) -> DataFrame:
+    """Rides and tasks that are missing because every file that held them was rejected."""
+    t = _tables(spark, root)
+    parts = [
+        ingest.rows_to_redeliver(_classified(t, spec), _history(t, spec), spec)
+        for spec in (RIDE, DEPLOYMENT, PICKUP)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def qr_registry(spark: SparkSession, root: str) -> DataFrame:
     """The registry after the pickup feed was loaded, written in full and read back."""
     return spark.read.parquet(refresh_plan.publish_registry(_ingest(spark, root, PICKUP)))
@@ -192,7 +198,23 @@ def performance_for_bi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_bi(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.filter_bi(_bi(spark, root), BI_WINDOW_START, BI_WINDOW_END)
+    t = _tables(spark, root)
+    return dashboard.bi_window(t.ride_history, t.deployment_history, BI_WINDOW_START, BI_WINDOW_END)
+
+
+def bi_export(spark: SparkSession, root: str) -> DataFrame:
+    """The whole dashboard table, written as files in presentation order."""
+    return dashboard.bi_export(stored(_bi(spark, root), "bi"), new_work_dir(spark, "bi-export"))
+
+
+def best_and_worst_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard rows of every vehicle's most and least profitable deployment cycle."""
+    chosen = stored(cycles.best_and_worst(cycle_profitability(spark, root)), "chosen-cycles")
+    return dashboard.cycle_rows(_bi(spark, root), chosen)
+
+
+def ride_map_tiles(spark: SparkSession, root: str) -> DataFrame:
+    return map_tiles.ride_map_tiles(_tables(spark, root).ride_history)
 
 
 def cycle_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -231,18 +253,19 @@ def cycle_performance_history(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_profitability(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return cycles.cycle_profitability(t.ride_history, t.deployment_history, t.pickup_history)
+    spans = stored(cycles.cycle_spans(t.deployment_history, t.pickup_history), "cycle-spans")
+    return cycles.cycle_profitability(t.ride_history, spans)
 
 
 def vehicle_reports(spark: SparkSession, root: str) -> DataFrame:
     """The whole history of every vehicle that a report request opens, newest rows first."""
     t = _tables(spark, root)
     opened = lookup.resolve_vehicles(t.lookup_requests, t.qr_codes).where("status = 308")
-    vehicles = _stored(opened.select("vehicle_id").distinct(), "report-vehicles")
+    vehicles = stored(opened.select("vehicle_id").distinct(), "report-vehicles")
     rides, deployments = (
         table.join(vehicles, "vehicle_id", "left_semi") for table in (t.ride_history, t.deployment_history)
     )
-    bi = _stored(dashboard.performance_for_bi(rides, deployments), "report-rows")
+    bi = stored(dashboard.performance_for_bi(rides, deployments), "report-rows")
     return dashboard.vehicle_reports(bi)
 
 
@@ -252,13 +275,24 @@ def classify_keys(spark: SparkSession, root: str) -> DataFrame:
     return lookup.classify_keys(_tables(spark, root).lookup_requests)
 
 
-def _lookup_table(t: FleetTables) -> DataFrame:
-    return perf.vehicle_performance(t.ride_history, t.deployment_history, t.pickup_history)
+def lookup_performance(
+    spark: SparkSession, root: str, published: str | None = None
+) -> DataFrame:
+    """Answers from the lookup table stored at ``published``, or from one published for this call."""
+    table = spark.read.parquet(published) if published else vehicle_performance(spark, root)
+    return lookup.lookup_performance(_tables(spark, root).lookup_requests, table)
 
 
-def lookup_performance(spark: SparkSession, root: str) -> DataFrame:
+def answers_as_served(spark: SparkSession, root: str) -> DataFrame:
+    """What the service answered to every request from the table of the midnight before it."""
     t = _tables(spark, root)
-    return lookup.lookup_performance(t.lookup_requests, _lookup_table(t))
+    rows = []
+    for spec in (RIDE, DEPLOYMENT, PICKUP):
+        lines = _classified(t, spec).where("outcome = 'loaded'")
+        loaded = lines.select(*ingest.typed_columns(spec), "file_delivered_at")
+        rows.append(serving.with_refresh(_history(t, spec).select(*spec.typed.fieldNames()), loaded))
+    entries = stored(serving.published_entries(*rows), "published-entries")
+    return serving.answers_as_served(t.lookup_requests, entries)
 
 
 def resolve_vehicles(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +304,7 @@ def _timed_answers(t: FleetTables) -> tuple[DataFrame, DataFrame]:
     """Answers to the requests of both routes, with their route and time."""
     requests, keep = t.lookup_requests, ("route", "requested_at")
     return (
-        lookup.lookup_performance(requests, _lookup_table(t), keep=keep),
+        lookup.lookup_performance(requests, vehicle_performance(t.spark, t.root), keep=keep),
         lookup.resolve_vehicles(requests, t.qr_codes, keep=keep),
     )
 
@@ -279,13 +313,17 @@ def lookup_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return lookup.lookup_status_counts(*_timed_answers(_tables(spark, root)))
 
 
+def latency_over_time(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.latency_over_time(_tables(spark, root).load_test_requests)
+
+
 def lookup_latency(spark: SparkSession, root: str) -> DataFrame:
     """Response times of the lookup service per route and answer status."""
     t = _tables(spark, root)
     columns = ("request_id", "route", "status", "requested_at")
     api, report = (answers.select(*columns) for answers in _timed_answers(t))
     latencies = lookup.answer_latencies(api.unionByName(report), t.served_requests)
-    return lookup.lookup_latency(_stored(latencies, "latencies"))
+    return lookup.lookup_latency(stored(latencies, "latencies"))
 
 
 def report_summaries(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +356,7 @@ def offending_rides(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profile.anomaly_profile(timeline_tail(spark, root))
+    return profile.anomaly_profile(stored(timeline_tail(spark, root), "tail"))
 
 
 def offender_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -451,3 +489,10 @@ def bi_table_refresh(spark: SparkSession, root: str) -> DataFrame:
         spark, root, store_root, feeds=("deployment", "ride"), rebuild=("performance_for_bi",)
     )
     return spark.read.parquet(f"{store_root}/performance_for_bi")
+
+
+def bi_table_update(spark: SparkSession, root: str) -> DataFrame:
+    """Load the ride and deployment feeds and report what they change in the dashboard table."""
+    store = FleetStore(spark, root, new_work_dir(spark, "bi-update"))
+    refresh_plan.refresh(spark, root, store.root, feeds=("deployment", "ride"), rebuild=())
+    return bi_update.update_bi_table(store)

@@ -17,6 +17,7 @@ Layout below ``root``::
     commits/<feed>/                     one record per committed file, with its verdict
     performance/                        the lookup table, replaced in full
     performance_for_bi/                 the dashboard table, replaced in full
+    bi_days/, bi_commits/               the dashboard table, updated by day
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ class FleetStore:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
+    def read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
         if path_exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
@@ -74,7 +75,7 @@ class FleetStore:
     # Commit log.
 
     def commits(self, spec: FeedSpec) -> DataFrame:
-        return self._read_or_empty(self.path("commits", spec.name), COMMIT_SCHEMA)
+        return self.read_or_empty(self.path("commits", spec.name), COMMIT_SCHEMA)
 
     def append_commits(self, spec: FeedSpec, records: DataFrame, attempt: str) -> None:
         """Commit the files of ``records``, whose rows were written by ``attempt``."""
@@ -86,7 +87,7 @@ class FleetStore:
 
     def committed_runs(self, spec: FeedSpec, path: str, schema: T.StructType) -> DataFrame:
         layout = T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType())])
-        runs = self._read_or_empty(path, layout)
+        runs = self.read_or_empty(path, layout)
         done = self.commits(spec).select(F.col("src_file").alias("run_id"), "attempt")
         return runs.join(done, ["run_id", "attempt"], "left_semi").select(*schema.fieldNames())
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import new_work_dir
+
 LOADED_TABLES = ("ride_history", "deployment_history", "pickup_history", "qr_codes")
 FEED_TABLES = ("ride_feed", "deployment_feed", "pickup_feed")
-REQUEST_TABLES = ("lookup_requests", "served_requests")
+REQUEST_TABLES = ("lookup_requests", "served_requests", "load_test_requests")
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,6 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written below the shared scratch root and read back, for jobs that read it often."""
+    path = new_work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 class FleetTables:
     """Lazy accessors for the tables under one root."""
 
