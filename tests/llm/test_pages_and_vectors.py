@@ -46,6 +46,35 @@ def test_template_text_inside_articles(spark):
     )
 
 
+def test_layout_marks_do_not_empty_pages(spark):
+    """Made-up pages whose article lies inside marked elements, and teasers that do not count."""
+    article = "<article><h1>Title</h1><p>Own story<div class=ads>Buy</div></article>"
+    pages = {
+        f'<body class="single has-sidebar"><nav>Menu</nav>{article}</body>': "Title Own story",
+        f"<body><form id=all><nav>Menu</nav>{article}</form></body>": "Title Own story",
+        f"<body><div id=nav-layout><nav>Menu</nav>{article}</div><div>Imprint</div></body>": "Title Own story",
+        "<body class=no-sidebar><form><nav>Menu</nav><div><p>Plain story</div></form></body>": "Plain story",
+        "<body><div><p>A long story of its own</div><div class=related><article>Teaser</article></div></body>": "A long story of its own",
+        "<body><nav>Menu</nav><form>Name</form></body>": "",
+    }
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert [r.text for r in found.orderBy("page_id").collect()] == list(pages.values())
+
+
+def test_shared_text_of_articles_stays(spark):
+    """Made-up recipes with the same headings, and variants of one page on a small host."""
+    recipe = "<body><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Salt {0}<h2>Method</h2><p>Cook {0}<h3>Offers</h3><p>Buy now</article></body>"
+    variant = "<body class='v{0}'><article><h1>Title</h1><p>The same story</article></body>"
+    rows = [(i, f"http://a.example/{i}", recipe.format(i)) for i in range(5)]
+    rows += [(10 + i, f"http://b.example/{i}", variant.format("abc"[i])) for i in range(3)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == (
+        {i: f"Dish {i} Ingredients Salt {i} Method Cook {i}" for i in range(5)}
+        | {10 + i: "Title The same story" for i in range(3)}
+    )
+
+
 def test_neighbours_match_brute_force(spark):
     chance = np.random.default_rng(3)
     vectors = chance.normal(size=(400, 12))

@@ -43,6 +43,9 @@ FURNITURE_WORDS = frozenset(
     widget widgets""".split()
 )
 
+# Elements that hold the whole page.
+_PAGE_TAGS = frozenset(["html", "body"])
+
 # Elements that structure a page, elements that only separate words, and those without content.
 _PATH_TAGS = FURNITURE_TAGS | MAIN_TAGS | frozenset("html body div section ul ol dl table".split())
 _BREAK_TAGS = frozenset(
@@ -78,6 +81,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HEADING = re.compile(r"/h[1-6](?![^./])")
+_PROSE = re.compile(r"/(?:p|h[1-6])(?![^./])")
 
 
 def _cut(path: list[tuple[str, str]], tags: frozenset[str], stops: frozenset[str]) -> None:
@@ -146,11 +151,17 @@ def _steps(path: str) -> list[list[str]]:
     return [step.split(".") for step in path.split("/")[1:]]
 
 
-def is_furniture(path: str) -> bool:
-    """Whether a path says by itself that its text is not the page's own."""
+def is_furniture(path: str, around: str = "") -> bool:
+    """Whether a path says by itself that its text is not the page's own.
+
+    ``around`` is a path that holds more than furniture: marks on its elements don't count, nor
+    does a form among them. Marks on the whole page never do.
+    """
+    shared = len(_steps(around)) if f"{path}/".startswith(f"{around}/") else 0
     return any(
-        step[0] in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(step[1:])
-        for step in _steps(path)
+        step[0] in FURNITURE_TAGS and not (step[0] == "form" and i < shared)
+        or i >= shared and step[0] not in _PAGE_TAGS and not FURNITURE_WORDS.isdisjoint(step[1:])
+        for i, step in enumerate(_steps(path))
     )
 
 
@@ -158,29 +169,76 @@ def is_main(path: str) -> bool:
     return any(step[0] in MAIN_TAGS for step in _steps(path))
 
 
-def main_text(page: str, constant: set[int]) -> str:
-    """Main text of a page whose host's templates have the texts ``constant``.
+def _longest(slots: list[tuple[str, str, int]], tags: frozenset[str]) -> str:
+    """Path of the element of ``tags`` that holds the most text; empty if there is none."""
+    sizes: Counter[str] = Counter()
+    for path, text, _ in slots:
+        steps = path.split("/") if text else ()
+        for i, step in enumerate(steps):
+            if step.split(".")[0] in tags:
+                sizes["/".join(steps[: i + 1])] += len(text)
+    return max(sizes, key=sizes.get, default="")
 
-    If the page has an article, that is its text; otherwise every slot that is not furniture
-    is. Constant text is left out of both. White space counts as one space.
-    """
+
+def _kept(slots: list[tuple[str, str, int]], constant: set[int], around: str) -> tuple[str, str]:
+    """Text outside furniture and template: that of the whole page, and that of its articles."""
     kinds: dict[str, tuple[bool, bool]] = {}
+    for path, text, _ in slots:
+        if text and path not in kinds:
+            kinds[path] = is_furniture(path, around), is_main(path)
+    parts = _line_parts(slots)
+    dropped = {line for line, part in parts.items() if part in constant} if constant else set()
+    if dropped:
+        # A heading that articles share belongs to them if text of their own follows it.
+        places = {line: path for path, text, line in reversed(slots) if text and line in parts}
+        follows = False
+        for line in sorted(places, reverse=True):
+            furniture, inside = kinds[places[line]]
+            if follows and inside and _HEADING.search(places[line]):
+                dropped.discard(line)
+            follows = not furniture and line not in dropped
     own, main = [], []
-    slots = list(page_slots(page))
-    dropped = {line for line, part in _line_parts(slots).items() if part in constant} if constant else ()
     for path, text, line in slots:
         if not text:
             continue
-        if path not in kinds:
-            kinds[path] = is_furniture(path), is_main(path)
         furniture, inside = kinds[path]
         if furniture or line in dropped:
             text = " "
         own.append(text)
         if inside or furniture:
             main.append(text)
-    chosen = main if any(not part.isspace() for part in main) else own
-    return " ".join(html.unescape("".join(chosen)).split())
+    return "".join(own), "".join(main)
+
+
+def main_text(page: str, constant: set[int]) -> str:
+    """Main text of a page whose host's templates have the texts ``constant``.
+
+    If the page has an article, that is its text; otherwise every slot that is not furniture
+    is. Constant text is left out of both, unless that leaves nothing: a page is not its own
+    template. White space counts as one space.
+
+    Marks like "sidebar" may stand on an element around the article and describe the layout. If
+    they leave no article, those around the longest one don't count, provided that it is longer
+    than what is left of the page without it. So it is with a form around paragraphs.
+    """
+    slots = list(page_slots(page))
+    for known in (constant, set()) if constant else (constant,):
+        own, main = _kept(slots, known, "")
+        if main and not main.isspace():
+            break
+        article = _longest(slots, MAIN_TAGS)
+        written = [slot for slot in slots if _PROSE.search(slot[0])]
+        around = article.rpartition("/")[0] if article else _longest(written, frozenset(["form"]))
+        if around:
+            wider, inside = _kept(slots, known, around)
+            main = inside if article else wider
+            if len(main.split()) <= len(own.split()):
+                main = own
+        else:
+            main = own
+        if not main.isspace():
+            break
+    return " ".join(html.unescape(main).split())
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
