@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velofleet.llm.ranking import with_positions
 from velofleet.llm.tables import in_fold, materialise, read
+from velofleet.operators.spread import with_positions
 
 # Children of a node, and levels of a block, which has 3**8 = 6,561 nodes at its bottom.
 ARITY = 3

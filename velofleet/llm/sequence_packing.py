@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velofleet.llm.ranking import with_positions
 from velofleet.llm.tables import materialise, read
+from velofleet.operators.spread import with_positions
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velofleet.llm.ranking import with_positions
 from velofleet.llm.tables import materialise, read
+from velofleet.operators.spread import with_positions
 
 BUCKETS = 10_000
 LONGEST_NGRAM = 1
