@@ -62,6 +62,21 @@ def test_near_duplicates_match_brute_force(documents):
     assert [classes[i] for i in (4, 5, 6, 7, 13)] == [4, 5, 6, 7, 13]
 
 
+def test_pairs_near_the_threshold_are_found(spark):
+    """Made-up pairs of texts whose similarity is just above 0.8."""
+    rows = []
+    for i in range(300):
+        words = prose(i + 1000, 200, 5000).split()
+        rows.append((2 * i, " ".join(words)))
+        for at in (20, 70, 120, 170):
+            words[at] = "changed"
+        rows.append((2 * i + 1, " ".join(words)))
+    sets = [shingle_set(text) for _, text in rows[:2]]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.83
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.doc_id % 2 and r.class_id == r.doc_id - 1 for r in found) >= 0.98 * 300
+
+
 def test_repeated_spans_match_brute_force(documents):
     rows = [(r.doc_id, (r.text or "").encode().split()) for r in documents.collect()]
     first = {}

@@ -31,6 +31,9 @@ RECALL = 0.995
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 8 << 20
 
+# Size limit of the filter that finds the texts to verify: 16 MB.
+FILTER_BITS = 1 << 27
+
 _numbers = np.random.default_rng(20240229)
 _FACTORS = _numbers.integers(1 << 32, size=TREES * LONGEST_PREFIX, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _numbers.integers(1 << 32, size=TREES * LONGEST_PREFIX, dtype=np.uint32)
@@ -251,6 +254,39 @@ def near_duplicate_classes(
     )
 
 
+def _might_hold(keys: DataFrame):
+    """A test that is true for every key in ``keys`` and false for most others.
+
+    It is a Bloom filter of at most ``FILTER_BITS`` bits, so texts without candidates are
+    dropped where they are read, however many there are. The join that follows is exact.
+    """
+    n_bits = 1 << 10
+    wanted = 16 * keys.count()
+    while n_bits < min(wanted, FILTER_BITS):
+        n_bits *= 2
+    places = F.explode(F.array(*(F.pmod(F.shiftright("key", s), F.lit(n_bits)) for s in (0, 31))))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    words_set = (
+        keys.select(places.alias("place"))
+        .groupBy(F.floor(F.col("place") / 64).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .toPandas()
+    )
+    bits = np.zeros(n_bits // 64, dtype=np.int64)
+    bits[words_set["word"].to_numpy(dtype=np.int64)] = words_set["bits"].to_numpy(dtype=np.int64)
+
+    @F.arrow_udf("boolean")
+    def might_hold(column: pa.Array) -> pa.Array:
+        key = column.to_numpy(zero_copy_only=False)
+        found = np.ones(len(key), dtype=bool)
+        for shift in (0, 31):
+            place = (key >> shift) & (n_bits - 1)
+            found &= (bits[place >> 6] >> (place & 63)) & 1 == 1
+        return pa.array(found)
+
+    return might_hold
+
+
 def _verified(
     texts: DataFrame, nodes: DataFrame, parts: DataFrame, similarity: float
 ) -> DataFrame:
@@ -274,6 +310,9 @@ def _verified(
         "n_blocks",
         F.pmod(F.xxhash64("node"), "n_blocks").alias("block"),
     )
+    placed = materialise(placed, "part-blocks")
+    key = F.xxhash64("doc_id", "text_key")
+    texts = texts.where(_might_hold(placed.select(key.alias("key")))(key))
     same = texts["doc_id"].eqNullSafe(placed["doc_id"]) & (
         texts["text_key"] == placed["text_key"]
     )
