@@ -74,6 +74,29 @@ def test_resuming_file_by_file_gives_same_tables(spark, sf_dir, full_store):
     assert _rows(store.registry(PICKUP)) == _rows(full_store.registry(PICKUP))
 
 
+def test_compaction_keeps_every_row_in_few_files(spark, sf_dir, full_store):
+    root = tempfile.mkdtemp(prefix="store-compact-")
+    store = FleetStore(spark, sf_dir, root)
+    feed = read_table(spark, sf_dir, PICKUP.feed_table)
+    files = [r.src_file for r in feed.groupBy("src_file").agg(F.min("delivered_at").alias("d")).orderBy("d", "src_file").collect()]
+    n_files = []
+    for i, name in enumerate(files[:9]):
+        ingest_feed(store, PICKUP, feed.where(F.col("src_file") == name))
+        if i % 3 == 2:
+            before = [_rows(t) for t in (store.new_rows(PICKUP), store.duplicates(PICKUP), store.registry(PICKUP))]
+            if i == 5:
+                # A compaction that stopped before its record was written.
+                store.new_rows(PICKUP).limit(1).write.parquet(store.path("generation=stopped", "loaded", "pickup", "attempt=x"))
+            store.compact()
+            store = FleetStore(spark, sf_dir, root)
+            assert [_rows(t) for t in (store.new_rows(PICKUP), store.duplicates(PICKUP), store.registry(PICKUP))] == before
+            n_files.append(len(store.new_rows(PICKUP).inputFiles()))
+    assert max(n_files) <= 3
+    ingest_feed(store, PICKUP, feed)
+    assert _rows(store.new_rows(PICKUP)) == _rows(full_store.new_rows(PICKUP))
+    assert _rows(store.duplicates(PICKUP)) == _rows(full_store.duplicates(PICKUP))
+
+
 def test_stop_before_commit_then_rerun(spark, sf_dir, full_store):
     store_root = tempfile.mkdtemp(prefix="store-crash-")
     store = FleetStore(spark, sf_dir, store_root)
