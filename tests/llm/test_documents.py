@@ -191,6 +191,26 @@ def test_language_model_scores(documents):
         assert got.score < 0
 
 
+def test_language_model_learns_which_word_follows(spark):
+    """Made-up texts in which every word has one successor, all with the same spelling class."""
+    names = [f"{a}{b}n" for a in "bcdfg" for b in "aeio"]
+    pick = random.Random(6)
+
+    def text(follow):
+        words = [pick.choice(names)]
+        while len(words) < 60:
+            words.append(names[(names.index(words[-1]) * 3 + 1) % 20] if follow and pick.random() < 0.9 else pick.choice(names))
+        return " ".join(words)
+
+    rows = [(i, text(True)) for i in range(1200)] + [(5000 + i, text(i % 2)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = score_texts(docs.where("doc_id >= 5000"), fit_language_model(docs.where("doc_id < 5000"))).collect()
+    gains = {r.doc_id % 2: [] for r in found}
+    for r in found:
+        gains[r.doc_id % 2].append((r.score - r.base_score) / r.n_tokens)
+    assert min(gains[1]) > 0.3 and max(gains[0]) < 0
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     labelled = none.select("doc_id", "text", F.lit(1).alias("toxic"), F.lit(1).alias("quality"))

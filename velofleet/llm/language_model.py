@@ -1,10 +1,11 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-Every token belongs to one of ``CLASSES`` classes by its spelling. The model predicts the
-class of the next token from hashed n-gram and skip features of the tokens before it, and the
-token within its class by how often it occurs:
+Every token belongs to one of ``CLASSES`` classes by its spelling, and within it to one of as
+many groups by its hash. Hashed n-gram and skip features of the tokens before predict first the
+class of the next token and then, given the class, its group. Within its group, which holds about
+a thousandth of all types, a token's chance follows from how often it occurs:
 
-    P(token | history) = P(class | history) * P(token) / P(class)
+    P(token | history) = P(class | history) * P(group | class, history) * P(token | group)
 
 Token counts cover the whole training corpus. The softmax weights are trained by gradient
 steps on every partition of the corpus at once, and averaged. Only the most frequent tokens,
@@ -33,6 +34,11 @@ FREQUENT = 1 << 18
 _BATCH, _RATE = 4096, 0.15
 _COUNT_AT_ONCE = 4_000_000
 _ROWS = 64
+# One softmax for the class, one for the group within it.
+_LEVELS = 2
+# Partitions whose weights one task adds up at first.
+_ADDED_AT_ONCE = 32
+_GROUP_SHIFT = np.uint64(37)
 
 # The end of a text is a token of its own class.
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -53,10 +59,19 @@ class Tokens:
         self.hashes[~is_end] = found.hashes
         self.classes = np.full(n, _END_CLASS, dtype=np.int64)
         self.classes[~is_end] = _spelling_class(texts.data, found.starts, found.ends)
+        self.groups = ((self.hashes >> _GROUP_SHIFT) % np.uint64(CLASSES)).astype(np.int64)
         self.place = np.arange(n) - np.repeat(self.first[:-1], n_words + 1)
 
-    def features(self) -> np.ndarray:
-        """Bucket numbers of shape (tokens, features)."""
+    def steps(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """What each softmax predicts: buckets of shape (tokens, features), targets, bias rows."""
+        raw = self._features()
+        given = words.mix(raw ^ words.mix(self.classes.astype(np.uint64) + np.uint64(99))[:, None])
+        return [
+            (_buckets(raw), self.classes, np.zeros_like(self.classes)),
+            (_buckets(given), self.groups, self.classes + 1),
+        ]
+
+    def _features(self) -> np.ndarray:
         before = []
         for skip in SKIPS:
             past = np.zeros(len(self.hashes), dtype=np.uint64)
@@ -65,7 +80,11 @@ class Tokens:
             before.append(past)
         before.append(before[0] + words.mix(before[1]))
         kinds = np.arange(1, len(before) + 1, dtype=np.uint64)
-        return (words.mix(np.stack(before, axis=1) ^ kinds) % np.uint64(BUCKETS)).astype(np.int16)
+        return words.mix(np.stack(before, axis=1) ^ kinds)
+
+
+def _buckets(features: np.ndarray) -> np.ndarray:
+    return (features % np.uint64(BUCKETS)).astype(np.int16)
 
 
 def _spelling_class(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,27 +96,29 @@ def _spelling_class(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return np.minimum(2 * letter + marked, _END_CLASS - 1)
 
 
-class ClassSoftmax:
-    """Class weights per feature bucket and a bias per class."""
+class Softmax:
+    """Weights of ``CLASSES`` outcomes per feature bucket, beside rows of biases."""
 
     def __init__(self, weights: np.ndarray, bias: np.ndarray) -> None:
         self.weights, self.bias = weights, bias
 
-    def chances(self, features: np.ndarray) -> np.ndarray:
+    def chances(self, features: np.ndarray, bias_rows: np.ndarray) -> np.ndarray:
         total = np.take(self.weights, features[:, 0], axis=0)
         for column in features.T[1:]:
             total += np.take(self.weights, column, axis=0)
-        total += self.bias
+        total += np.take(self.bias, bias_rows, axis=0)
         np.exp(np.clip(total, -60, 60, out=total), out=total)
         total /= (total @ np.ones(CLASSES, dtype=np.float32))[:, None]
         return total
 
-    def learn(self, features: np.ndarray, classes: np.ndarray, seen: np.ndarray) -> None:
+    def learn(
+        self, features: np.ndarray, classes: np.ndarray, bias_rows: np.ndarray, seen: np.ndarray
+    ) -> None:
         """One gradient step on the log-likelihood of some tokens.
 
         ``seen`` counts the tokens behind every bucket so far, and slows its steps down.
         """
-        error = self.chances(features)
+        error = self.chances(features, bias_rows)
         error[np.arange(len(classes)), classes] -= 1
         sums = np.zeros((len(classes) + 1, CLASSES), dtype=np.float32)
         for column in features.T:
@@ -142,19 +163,19 @@ def _train(bias: np.ndarray):
     """Weights after one pass over a partition, in blocks of rows."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ClassSoftmax(np.zeros((BUCKETS, CLASSES), dtype=np.float32), bias)
-        seen = np.zeros(BUCKETS, dtype=np.float32)
+        models = [Softmax(weights, bias) for weights in _no_weights()]
+        seen = np.zeros((_LEVELS, BUCKETS), dtype=np.float32)
         n_tokens = 0
         for batch in batches:
             for texts in words.slices(batch.column("text")):
                 tokens = Tokens(texts)
-                features = tokens.features()
-                for at in range(0, len(features), _BATCH):
-                    part = slice(at, at + _BATCH)
-                    model.learn(features[part], tokens.classes[part], seen)
-                n_tokens += len(features)
+                for model, counts, step in zip(models, seen, tokens.steps()):
+                    for at in range(0, len(tokens.hashes), _BATCH):
+                        model.learn(*(column[at : at + _BATCH] for column in step), counts)
+                n_tokens += len(tokens.hashes)
         if n_tokens:
-            blocks = model.weights.reshape(-1, _ROWS * CLASSES) * np.float32(n_tokens)
+            weights = np.stack([model.weights for model in models])
+            blocks = weights.reshape(-1, _ROWS * CLASSES) * np.float32(n_tokens)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.arange(len(blocks), dtype=np.int32)),
@@ -167,17 +188,24 @@ def _train(bias: np.ndarray):
     return train
 
 
+def _no_weights() -> np.ndarray:
+    return np.zeros((_LEVELS, BUCKETS, CLASSES), dtype=np.float32)
+
+
 def _add(key: tuple, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum of all partitions' weights of one block of rows."""
+    """Sum of several partitions' weights of one block of rows, and of their tokens."""
     total, seen = np.zeros(_ROWS * CLASSES), 0.0
     for batch in blocks:
         for part in batch.column("weights"):
             total += np.frombuffer(part.as_buffer(), dtype=np.float32)
         seen += sum(batch.column("seen").to_pylist())
-    mean = (total / seen).astype(np.float32).tobytes()
     yield pa.RecordBatch.from_arrays(
-        [pa.array([key[0].as_py()], pa.int32()), pa.array([mean], pa.binary())],
-        names=["block", "weights"],
+        [
+            pa.array([key[0].as_py()], pa.int32()),
+            pa.array([seen]),
+            pa.array([total.astype(np.float32).tobytes()], pa.binary()),
+        ],
+        names=["block", "seen", "weights"],
     )
 
 
@@ -189,52 +217,56 @@ class LanguageModel:
         total = counts.agg(F.sum("n"), F.count("*")).first()
         self.train_tokens = int(total[0] or 0)
         self.norm = self.train_tokens + 0.5 * (total[1] + 1)
-        mass = np.full(CLASSES, 1e-12)
-        for row in counts.groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("mass")).collect():
-            mass[row["class"]] += row.mass / self.norm
-        self.bias = np.log(mass).astype(np.float32)
+        group = F.shiftrightunsigned("token", int(_GROUP_SHIFT)) % CLASSES
+        mass = np.full((CLASSES, CLASSES), 1e-12)
+        by_group = counts.groupBy("class", group.alias("group"))
+        for row in by_group.agg(F.sum(F.col("n") + 0.5).alias("mass")).collect():
+            mass[row["class"], row["group"]] += row.mass / self.norm
+        of_class = mass.sum(axis=1)
+        # The first row is for the class, the others for the groups of every class.
+        self.bias = np.log(np.vstack([of_class, mass / of_class[:, None]])).astype(np.float32)
         top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).select("token", "n").toArrow()
         tokens = top.column("token").to_numpy()
         order = np.argsort(tokens)
         self.tokens, self.n = tokens[order], top.column("n").to_numpy()[order]
-        self.softmax = ClassSoftmax(np.zeros((BUCKETS, CLASSES), dtype=np.float32), self.bias)
+        self.weights = _no_weights()
 
 
 def fit_language_model(documents: DataFrame) -> LanguageModel:
-    """Count the tokens of all ``text`` and train the class softmax on all of it."""
+    """Count the tokens of all ``text`` and train both softmaxes on all of it."""
     texts = documents.select("text")
     counts = texts.mapInArrow(_count, "token long, class int, n long").groupBy("token").agg(
         F.min("class").alias("class"), F.sum("n").alias("n")
     )
     model = LanguageModel(materialise(counts, "token-counts"))
-    trained = (
-        texts.mapInArrow(_train(model.bias), "block int, seen double, weights binary")
-        .groupBy("block")
-        .applyInArrow(_add, "block int, weights binary")
-    )
-    for row in trained.collect():
-        block = np.frombuffer(row.weights, dtype=np.float32).reshape(_ROWS, CLASSES)
-        model.softmax.weights[row.block * _ROWS : (row.block + 1) * _ROWS] = block
+    layout = "block int, seen double, weights binary"
+    trained = texts.mapInArrow(_train(model.bias), layout)
+    # Added up in two steps, so that no task reads the weights of all partitions.
+    some = F.floor(F.spark_partition_id() / _ADDED_AT_ONCE)
+    added = trained.groupBy("block", some.alias("some")).applyInArrow(_add, layout)
+    rows = model.weights.reshape(-1, _ROWS, CLASSES)
+    for row in added.groupBy("block").applyInArrow(_add, layout).collect():
+        rows[row.block] = np.frombuffer(row.weights, dtype=np.float32).reshape(_ROWS, CLASSES) / row.seen
     return model
 
 
 def _score(shared):
-    """Per text, the scores of frequent tokens, and its other tokens with their class gain."""
+    """Per text, the scores of frequent tokens, and its other tokens with what their history gains."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         known_score = np.log10((model["n"] + 0.5) / model["norm"])
+        softmaxes = [Softmax(weights, model["bias"]) for weights in model["weights"]]
         for batch in batches:
             for texts in words.slices(batch.column("text")):
                 tokens = Tokens(texts)
-                features, n = tokens.features(), len(tokens.first) - 1
-                gain = np.empty(len(features))
-                for at in range(0, len(features), _BATCH):
-                    part = slice(at, at + _BATCH)
-                    own = tokens.classes[part]
-                    chance = model["softmax"].chances(features[part])
-                    chance = chance[np.arange(len(own)), own]
-                    gain[part] = (np.log(chance) - model["softmax"].bias[own]) / np.log(10)
+                n = len(tokens.first) - 1
+                gain = np.zeros(len(tokens.hashes))
+                for softmax, step in zip(softmaxes, tokens.steps()):
+                    for at in range(0, len(gain), _BATCH):
+                        features, own, row = (column[at : at + _BATCH] for column in step)
+                        chance = softmax.chances(features, row)[np.arange(len(own)), own]
+                        gain[at : at + _BATCH] += np.log10(chance) - softmax.bias[row, own] / np.log(10)
                 signed = words.signed(tokens.hashes)
                 at = np.minimum(np.searchsorted(model["tokens"], signed), len(known_score) - 1)
                 held = model["tokens"][at] == signed
@@ -281,7 +313,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     else:
         model_tokens, model_n = model.tokens, model.n
     shared = documents.sparkSession.sparkContext.broadcast(
-        {"tokens": model_tokens, "n": model_n, "norm": model.norm, "softmax": model.softmax}
+        {"tokens": model_tokens, "n": model_n, "norm": model.norm, "weights": model.weights, "bias": model.bias}
     )
     scored = materialise(texts.mapInArrow(_score(shared), _SCORED), "token-scores")
     keys = ["doc_id", "text_key"]
