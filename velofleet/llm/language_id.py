@@ -30,6 +30,9 @@ GRAMS = 20_000
 # is most frequent.
 RELATIVE_RATE = 0.5
 
+# A text with fewer n-grams is too short to tell whether it is written in any language.
+ENOUGH_GRAMS = 20
+
 UNDETERMINED = "und"
 
 # A-Z count as a-z; all other ASCII characters are breaks between words.
@@ -79,8 +82,11 @@ class LanguageFilter:
                 np.bitwise_or.at(row, _slots(keys, probe), bit)
             self.chance[i] = np.mean((row & bit) != 0) ** PROBES
 
-    def shares(self, texts: words.Texts) -> np.ndarray:
-        """Per text and language, the share of n-grams known, without false positives."""
+    def shares(self, texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Per text and language, the share of n-grams known, without false positives.
+
+        Also returns how many n-grams every text has.
+        """
         keys, offsets = grams(texts)
         total = np.maximum(np.diff(offsets), 1)
         found = np.empty((len(total), len(self.languages)))
@@ -93,7 +99,7 @@ class LanguageFilter:
                 bits = (mask >> np.uint64(i % 64)) & np.uint64(1)
                 sums = np.append(np.uint64(0), np.cumsum(bits))
                 found[:, i] = (sums[offsets[1:]] - sums[offsets[:-1]]) / total
-        return np.clip((found - self.chance) / (1 - self.chance), 0, 1)
+        return np.clip((found - self.chance) / (1 - self.chance), 0, 1), np.diff(offsets)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,31 +158,39 @@ def fit_languages(labelled: DataFrame) -> LanguageFilter:
 
 
 def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:
-    """All columns of ``documents`` with ``lang_pred`` and ``score`` (0 to 1) added.
+    """All columns of ``documents`` with ``lang_pred``, ``score`` and ``known_share`` added.
 
-    ``score`` is the winner's part of all corrected shares. A text that is NULL or has no
+    ``score`` (0 to 1) is the winner's part of all corrected shares, and ``known_share`` that
+    share itself: the part of the text's n-grams that the language knows. It is low for text in
+    no known language and NULL for texts too short to tell. Input columns named like an added
+    one are replaced, and repeated rows are treated alike. A text that is NULL or has no
     letter is ``und`` with score 0, as is everything if no language was learned. Ties go to
     the language that sorts first.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, known_share double")
     def predict(text: pa.Array) -> pa.Array:
-        parts = [shared.value.shares(t) for t in words.slices(text)]
-        shares = np.concatenate(parts) if parts else np.zeros((0, len(shared.value.languages)))
+        none = np.zeros((0, len(shared.value.languages))), np.zeros(0)
+        parts = [none, *(shared.value.shares(t) for t in words.slices(text))]
+        shares, n_grams = (np.concatenate(part) for part in zip(*parts))
         best = pa.array(shared.value.languages, pa.string()).take(pa.array(shares.argmax(axis=1)))
         score = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12)
-        return pa.StructArray.from_arrays([best, pa.array(score)], names=["lang_pred", "score"])
+        known = pa.array(shares.max(axis=1), mask=n_grams < ENOUGH_GRAMS)
+        return pa.StructArray.from_arrays(
+            [best, pa.array(score), known], names=["lang_pred", "score", "known_share"]
+        )
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         readable = F.lit(False)
     found = documents.withColumn("__found", F.when(readable, predict("text")))
     return found.select(
-        *(found[c] for c in documents.columns if c not in ("lang_pred", "score")),
+        *(found[c] for c in documents.columns if c not in ("lang_pred", "score", "known_share")),
         F.coalesce("__found.lang_pred", F.lit(UNDETERMINED)).alias("lang_pred"),
         F.coalesce("__found.score", F.lit(0.0)).alias("score"),
+        F.col("__found.known_share").alias("known_share"),
     )
 
 

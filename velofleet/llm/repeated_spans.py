@@ -41,6 +41,15 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _other(hashes: np.ndarray) -> np.ndarray:
+    """Word hashes for a second, independent hash of the same words.
+
+    Spans count as equal only if both hashes agree: one alone would match by chance once a
+    corpus has some billions of spans.
+    """
+    return words.mix(hashes ^ np.uint64(0xA0761D6478BD642F))
+
+
 def _paths(window: int):
     """Compacted paths of every text: start word, number of windows, minimizer and content."""
     kmers = min(KMER_WORDS, window)
@@ -62,7 +71,9 @@ def _paths(window: int):
                 heads = np.flatnonzero(fresh)
                 n_windows = np.diff(np.append(heads, len(starts)))
                 begins = starts[heads]
-                content = words.run_hashes(found.hashes, begins, n_windows + window - 1)
+                lengths = n_windows + window - 1
+                content = words.run_hashes(found.hashes, begins, lengths)
+                check = words.run_hashes(_other(found.hashes), begins, lengths)
                 row = pa.array(text[heads] + texts.first)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -72,14 +83,15 @@ def _paths(window: int):
                         pa.array(n_windows.astype(np.int32)),
                         pa.array(words.signed(smallest[heads])),
                         pa.array(words.signed(content)),
+                        pa.array(words.signed(check)),
                     ],
-                    names=["doc_id", "text_key", "start", "n", "minimizer", "content"],
+                    names=["doc_id", "text_key", "start", "n", "minimizer", "content", "check"],
                 )
 
     return paths
 
 
-_PATHS = "doc_id long, text_key long, start int, n int, minimizer long, content long"
+_PATHS = "doc_id long, text_key long, start int, n int, minimizer long, content long, check long"
 
 
 def _span_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,16 +114,17 @@ def _windows(window: int):
                 text = np.repeat(np.arange(n), np.diff(offsets[texts.first : texts.first + n + 1]))
                 begins = words.spread(starts[a:b].astype(np.int64), counts[a:b])
                 text = np.repeat(text, counts[a:b])
-                hashes = words.run_hashes(found.hashes, begins + found.first[text], window)
+                at = begins + found.first[text]
                 row = pa.array(text + texts.first)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(row),
                         batch.column("text_key").take(row),
                         pa.array(begins.astype(np.int32)),
-                        pa.array(words.signed(hashes)),
+                        pa.array(words.signed(words.run_hashes(found.hashes, at, window))),
+                        pa.array(words.signed(words.run_hashes(_other(found.hashes), at, window))),
                     ],
-                    names=["doc_id", "text_key", "start", "content"],
+                    names=["doc_id", "text_key", "start", "content", "check"],
                 )
 
     return windows
@@ -157,7 +170,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     paths = materialise(
         texts.where("doc_id is not null").mapInArrow(_paths(window), _PATHS), "paths"
     )
-    contents = paths.groupBy("minimizer", "content").agg(
+    contents = paths.groupBy("minimizer", "content", "check").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
     branches = (
@@ -170,7 +183,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         "first_doc < last_doc or branching"
     )
     found = materialise(
-        paths.join(suspects, ["minimizer", "content"])
+        paths.join(suspects, ["minimizer", "content", "check"])
         .where("doc_id > first_doc or branching")
         .select(
             "doc_id",
@@ -185,19 +198,19 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         _with_spans(texts, found.where("not whole"), "inner")
         .select("doc_id", "text_key", "text", F.col("__spans").alias("spans"))
         .mapInArrow(
-            _windows(window), "doc_id long, text_key long, start int, content long"
+            _windows(window), "doc_id long, text_key long, start int, content long, check long"
         ),
         "windows",
     )
     # Written first, so that the join below is free to split a window that very many texts hold.
     firsts = materialise(
-        singles.groupBy("content")
+        singles.groupBy("content", "check")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
         .where("first_doc < last_doc"),
         "first-holders",
     )
     partial = (
-        singles.join(firsts, "content")
+        singles.join(firsts, ["content", "check"])
         .where("doc_id > first_doc")
         .select("doc_id", "text_key", "start", F.lit(1).alias("n"))
     )
