@@ -65,11 +65,11 @@ def test_time_shapes_and_overflow(spark):
     no_fraction = (key("D", 1), V1, "2021-04-20 10:11:12 UTC", "2021-04-20T10:11:12Z")
     assert first_rule(spark, DEPLOYMENT, no_fraction) is None
     assert first_rule(spark, DEPLOYMENT, (key("D", 1), V1, "2021", txt(0))) == ("time_format", "time_task_created")
-    bad_sep = (key("D", 1), "V1", txt(0), "2019-05-21-04:52:29.113 UTC")
+    bad_sep = (key("D", 1), "V1", txt(0), "2022-01-09-08:07:06.5 UTC")
     assert first_rule(spark, DEPLOYMENT, bad_sep) == ("time_format", "time_task_resolved")
-    slash = (key("P", 1), V1, "ABC123", "2019/05-04 18:36:10.529 UTC", txt(1))
+    slash = (key("P", 1), V1, "ABC123", "2022/01-09 08:07:06.5 UTC", txt(1))
     assert first_rule(spark, PICKUP, slash) == ("time_format", "time_task_created")
-    minute69 = (key("R", 1), V1, "2019-05-02 21:69:50.218 UTC", txt(5), "1", "2", "3", "4", "5")
+    minute69 = (key("R", 1), V1, "2022-01-09 08:61:06.5 UTC", txt(5), "1", "2", "3", "4", "5")
     assert first_rule(spark, RIDE, minute69) == ("time_overflow", "time_ride_start")
     feb30 = (key("D", 1), V1, txt(0), "2021-02-30 10:00:00 UTC")
     assert first_rule(spark, DEPLOYMENT, feb30) == ("time_overflow", "time_task_resolved")

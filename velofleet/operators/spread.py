@@ -23,9 +23,12 @@ def join_per_key(
 
     Rows whose first key column is hot are dealt over slices by a hash of the whole row, and
     the few rows of ``per_key`` with such a key are repeated for every slice. Counting the keys
-    takes one aggregation of the key column.
+    takes one aggregation of the key column. The keys of a stream aren't known ahead, so its rows
+    are joined as they come.
     """
     on = [on] if isinstance(on, str) else list(on)
+    if rows.isStreaming:
+        return rows.join(per_key, on, how)
     n_rows = rows.count()
     counts = rows.groupBy(on[0]).count().where(F.col("count") * hot_one_in > n_rows)
     hot = [row[0] for row in counts.collect() if row[0] is not None]

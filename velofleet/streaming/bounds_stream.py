@@ -1,80 +1,43 @@
 """Per-vehicle service bounds kept current while deployment and pickup files stream in.
 
-Each feed runs its own loading stream (:mod:`velofleet.streaming.ingest_stream`). After a
-micro-batch commits its files, the rows those files loaded are reduced to one latest time
-per vehicle and merged into that feed's state table, written as a new version named by the
-micro-batch id. A replayed micro-batch rewrites the same version, so the state survives
-restarts without double counting. Keeping one state table per feed lets both streams run
-side by side; the current bounds combine the latest version of each.
+A loading stream (:mod:`velofleet.streaming.ingest_stream`) puts the rows of accepted files
+into the store. A second stream reads those rows as they appear and keeps each vehicle's latest
+time with a streaming aggregation, whose state Spark holds and restores. Rows that a stopped
+load left behind are loaded again later, so reading them twice changes no maximum.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..plans.refresh import ingest_feed
 from ..schemas import DEPLOYMENT, PICKUP, FeedSpec
-from ..sources.store import FleetStore, path_exists
+from ..sources.store import FleetStore, loaded_schema
 from ..sources.tables import read_table
-from .ingest_stream import read_landed
 
 # Which time each feed contributes to the bounds.
 BOUND_COLUMN = {DEPLOYMENT.name: "time_task_resolved", PICKUP.name: "time_task_created"}
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("version", T.LongType()),
-])
 
+def _latest(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    return rows.groupBy("vehicle_id").agg(F.max(BOUND_COLUMN[spec.name]).alias("ts"))
 
-def _state_path(store: FleetStore, spec: FeedSpec) -> str:
-    return store.path("bounds", spec.name)
 
+def stream_bounds(store: FleetStore, spec: FeedSpec, checkpoint: str, available_now: bool = True):
+    """Keep the latest times of one feed's loaded rows; returns the streaming query.
 
-def current_state(store: FleetStore, spec: FeedSpec) -> DataFrame:
-    """Latest version of a feed's per-vehicle bound, or the bound over its history."""
-    path = _state_path(store, spec)
-    versions = f"{path}/_versions"
-    if path_exists(store.spark, versions):
-        latest = store.spark.read.parquet(versions).agg(F.max("version")).first()[0]
-        state = store.spark.read.schema(STATE_SCHEMA).parquet(f"{path}/data")
-        return state.where(F.col("version") == F.lit(latest)).select("vehicle_id", "ts")
-    history = read_table(store.spark, store.base_root, spec.history_table)
-    return history.groupBy("vehicle_id").agg(F.max(BOUND_COLUMN[spec.name]).alias("ts"))
-
-
-def update_state(store: FleetStore, spec: FeedSpec, batch: DataFrame, batch_id: int) -> None:
-    """Load a micro-batch, then merge the rows it loaded into the feed's state."""
-    ingest_feed(store, spec, batch)
-    files = batch.select(F.col("src_file").alias("run_id")).distinct()
-    loaded = store.new_rows(spec).join(files, "run_id", "left_semi")
-    delta = loaded.groupBy("vehicle_id").agg(F.max(BOUND_COLUMN[spec.name]).alias("ts"))
-    merged = current_state(store, spec).unionByName(delta).groupBy("vehicle_id").agg(
-        F.max("ts").alias("ts")
-    ).withColumn("version", F.lit(batch_id).cast("long"))
-    path = _state_path(store, spec)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(f"{path}/data")
-    )
-    store.spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(
-        f"{path}/_versions"
+    At least one load must have been written to the store before.
+    """
+    target = store.path("bounds", spec.name)
+    rows = (
+        store.spark.readStream.schema(loaded_schema(spec))
+        .option("recursiveFileLookup", "true")
+        .parquet(store.run_path("loaded", spec.name))
     )
-
-
-def stream_bounds(
-    spark: SparkSession, spec: FeedSpec, landing: str, store: FleetStore, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
-):
-    """Start one feed's loading stream with state updates; returns the streaming query."""
     writer = (
-        read_landed(spark, landing, spec, files_per_batch)
-        .writeStream.foreachBatch(lambda batch, batch_id: update_state(store, spec, batch, batch_id))
+        _latest(rows, spec)
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda bounds, _: bounds.write.mode("overwrite").parquet(target))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -84,8 +47,11 @@ def stream_bounds(
 def current_bounds(store: FleetStore) -> DataFrame:
     """Per vehicle: latest deployment resolution and latest pickup creation so far."""
     none_ts = F.lit(None).cast("timestamp")
-    d = current_state(store, DEPLOYMENT).select("vehicle_id", F.col("ts").alias("d"), none_ts.alias("p"))
-    p = current_state(store, PICKUP).select("vehicle_id", none_ts.alias("d"), F.col("ts").alias("p"))
-    return d.unionByName(p).groupBy("vehicle_id").agg(
+    parts = []
+    for spec, d, p in ((DEPLOYMENT, F.col("ts"), none_ts), (PICKUP, none_ts, F.col("ts"))):
+        before = _latest(read_table(store.spark, store.base_root, spec.history_table), spec)
+        streamed = store.read_or_empty(store.path("bounds", spec.name), before.schema)
+        parts.append(before.unionByName(streamed).select("vehicle_id", d.alias("d"), p.alias("p")))
+    return parts[0].unionByName(parts[1]).groupBy("vehicle_id").agg(
         F.max("d").alias("last_deployment_resolved"), F.max("p").alias("last_pickup_created")
     )
