@@ -34,6 +34,11 @@ def sf_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_dir():
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     """Small copy of the tables with NULLs, repeated rows and repeated keys."""

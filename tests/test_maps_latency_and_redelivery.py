@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from velofleet.operators.dashboard import usage_by_period
+from velofleet.operators.dashboard import daily_usage
 from velofleet.operators.ingest import classify_lines, rows_to_redeliver
 from velofleet.operators.lookup import latency_over_time
 from velofleet.operators.map_tiles import ride_map_tiles
@@ -82,7 +82,7 @@ def test_periods_sum_the_metres_shown_per_day(spark, sf_dir):
     periods = catalog.usage_by_period(spark, sf_dir).where("grain = 'day' and vehicle_id is not null")
     daily = {(r.vehicle_id, r.day): r.meters for r in catalog.usage_history(spark, sf_dir).collect()}
     assert {(r.vehicle_id, r.period_start): r.meters for r in periods.collect()} == daily
-    assert usage_by_period(rides(spark, (0.0, 0.0, 0.0, 0.00001, 1))).first().meters == 1
+    assert daily_usage(rides(spark, (0.0, 0.0, 0.0, 0.00001, 1))).first().meters == 1
 
 
 @pytest.mark.parametrize("n", [0, 1])

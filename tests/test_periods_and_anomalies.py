@@ -3,7 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
-from velofleet.operators.dashboard import usage_by_period
+from velofleet.operators.dashboard import daily_usage, usage_by_period
 from velofleet.operators.profile import anomaly_profile
 
 
@@ -12,7 +12,7 @@ def test_usage_by_period(spark):
         start_lng double, end_lat double, end_lng double, gross_amount decimal(18,4)"""
     ride = lambda v, day, amount: (v, datetime(2021, 3, day, 10), datetime(2021, 3, day, 11), None, None, None, None, amount)
     rides = spark.createDataFrame([ride("a", 1, Decimal(2)), ride("a", 7, None), ride("b", 8, Decimal(3))], columns)
-    found = {(r.grain, r.period_start.day, r.vehicle_id): (r.rides, r.revenue, r.rides_without_amount, r.hours) for r in usage_by_period(rides).collect()}
+    found = {(r.grain, r.period_start.day, r.vehicle_id): (r.rides, r.revenue, r.rides_without_amount, r.hours) for r in usage_by_period(daily_usage(rides)).collect()}
     assert len(found) == 3 * 2 + (1 + 1 + 2) + 3
     assert found["week", 1, "a"] == found["week", 1, None] == (2, Decimal(2), 1, 2.0)
     assert found["week", 8, "b"] == (1, Decimal(3), 0, 1.0)

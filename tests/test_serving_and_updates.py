@@ -7,9 +7,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of
 from velofleet.operators import dashboard, lookup, performance, serving
 from velofleet.operators.spread import join_per_key, with_positions
-from velofleet.plans import bi_update, catalog, refresh
+from velofleet.plans import bi_update, catalog, refresh, usage_update
 from velofleet.sources.store import FleetStore
 from velofleet.sources.tables import FleetTables
 
@@ -77,6 +78,26 @@ def test_updated_table_equals_a_rebuild(spark, sf_dir, tmp_path):
     assert added == store.new_rows(refresh.RIDE).count() + store.new_rows(refresh.DEPLOYMENT).count()
 
 
+def test_usage_parts_add_up(spark, small_dir, tmp_path):
+    store = FleetStore(spark, small_dir, str(tmp_path / "store"))
+    feed = FleetTables(spark, small_dir).ride_feed
+    first = feed.agg(F.min("src_file")).first()[0]
+    for lines in (feed.where("false"), feed.where(F.col("src_file") == first), feed, feed):
+        refresh.ingest_feed(store, refresh.RIDE, lines)
+        usage_update.update_usage(store)
+        expected = dashboard.daily_usage(store.loaded_table(refresh.RIDE))
+        assert rows_of(usage_update.stored_usage(store).toPandas()) == rows_of(expected.toPandas())
+    assert usage_update._commits(store).select("attempt").distinct().count() <= 3
+
+
+def test_dashboard_filters(fleet):
+    bi = dashboard.performance_for_bi(*(t.drop("n") for t in fleet[:2])).cache()
+    one = bi.where("event_type = 'deployment'").first()
+    rows = dashboard.filter_bi(bi, vehicles=[one.vehicle_id], cycles=[one.event_id, "other"]).collect()
+    expected = [r for r in bi.collect() if r.vehicle_id == one.vehicle_id and r.last_deployment_id == one.event_id]
+    assert sorted(map(str, rows)) == sorted(map(str, expected)) and one in rows
+
+
 def test_export_files_are_in_presentation_order(spark, sf_dir, tmp_path):
     bi = catalog.performance_for_bi(spark, sf_dir).cache()
     path = str(tmp_path / "export")

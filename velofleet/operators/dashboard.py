@@ -237,30 +237,43 @@ def usage_history(bi: DataFrame) -> DataFrame:
     )
 
 
-def usage_by_period(rides: DataFrame, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
-    """Ride measures per calendar period (UTC), for each vehicle and for the whole fleet.
+USAGE_SUMS = ("rides", "revenue", "rides_without_amount", "hours", "meters")
+
 
-    Rides are first summed per vehicle and day, so every coarser grain, and the fleet's rows
-    with a NULL ``vehicle_id``, are sums of a table that is much smaller than the rides.
+def daily_usage(rides: DataFrame) -> DataFrame:
+    """Ride measures per vehicle and UTC day of the ride start, straight from rides.
+
+    All of them are sums, so those of several sets of rides add up (see :func:`added_up`).
     """
-    sums = ("revenue", "rides_without_amount", "hours", "meters")
-    daily = rides.select(
+    return rides.select(
         "vehicle_id", "gross_amount", utc_day("time_ride_start").alias("day"),
         duration_hours("time_ride_start", "time_ride_end").alias("duration_hours"),
         round_half_away(ride_distance_meters()).alias("distance_meters"),
     ).groupBy("vehicle_id", "day").agg(F.count(F.lit(1)).alias("rides"), *_ride_measures(F.lit(True)))
+
+
+def added_up(usage: DataFrame, *by: str) -> DataFrame:
+    """Usage sums added up for every value of ``by``."""
+    return usage.groupBy(*by).agg(
+        *[F.sum(c).cast("decimal(28,4)" if c == "revenue" else usage.schema[c].dataType).alias(c)
+          for c in USAGE_SUMS]
+    )
+
+
+def usage_by_period(daily: DataFrame, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
+    """Ride measures per calendar period (UTC), for each vehicle and for the whole fleet.
+
+    ``daily`` comes from :func:`daily_usage`, so every grain, and the fleet's rows with a NULL
+    ``vehicle_id``, are sums of a table that is much smaller than the rides.
+    """
     periods = F.array(*[
         F.struct(F.lit(g).alias("grain"), F.trunc("day", g).alias("period_start"), owner.alias("owner"))
         if g != "day" else
         F.struct(F.lit(g).alias("grain"), F.col("day").alias("period_start"), owner.alias("owner"))
         for g in grains for owner in (F.col("vehicle_id"), F.lit(None).cast("string"))
     ])
-    return daily.select(F.inline(periods), "rides", *sums).groupBy(
-        "grain", "period_start", F.col("owner").alias("vehicle_id")
-    ).agg(
-        F.sum("rides").alias("rides"), F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
-        *[F.sum(c).alias(c) for c in sums[1:]],
-    )
+    every = daily.select(F.inline(periods), *USAGE_SUMS).withColumnRenamed("owner", "vehicle_id")
+    return added_up(every, "grain", "period_start", "vehicle_id")
 
 
 def ride_segments(bi: DataFrame) -> DataFrame:

@@ -235,7 +235,7 @@ def usage_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_by_period(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.usage_by_period(_tables(spark, root).ride_history)
+    return dashboard.usage_by_period(dashboard.daily_usage(_tables(spark, root).ride_history))
 
 
 def ride_segments(spark: SparkSession, root: str) -> DataFrame:
