@@ -130,8 +130,10 @@ class Softmax:
             edges = np.concatenate([[0], changed, [len(column)]])
             rows = column[edges[:-1]]
             seen[rows] += np.diff(edges)
-            slope = np.diff(sums[edges], axis=0)
-            self.weights[rows] -= _RATE * slope / np.sqrt(seen[rows, None])
+            totals = np.take(sums, edges, axis=0)
+            slope = np.subtract(totals[1:], totals[:-1])
+            slope *= (_RATE / np.sqrt(seen[rows]))[:, None]
+            self.weights[rows] = np.subtract(np.take(self.weights, rows, axis=0), slope, out=slope)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
