@@ -37,8 +37,8 @@ END_OF_TEXT = 1
 
 # Texts are tokenised about this many characters at a time.
 SLICE_CHARS = 1 << 20
-# A worker remembers the tokens of at most about this many words.
-KNOWN_WORDS = 1 << 20
+# A worker remembers the tokens of at most about twice this many words.
+KNOWN_WORDS = 1 << 19
 # A control character between words that are tokenised together.
 _BETWEEN = "\x01"
 
@@ -54,7 +54,8 @@ class _WordTokens(dict):
     """Token bytes of every word met so far, for one tokenizer file.
 
     Words are what spaces and line ends separate, and no token spans those, so a text has the
-    tokens of its words. Unknown words are tokenised many at a time.
+    tokens of its words. Unknown words are tokenised many at a time. When there are too many,
+    those not met again since the last time are forgotten.
     """
 
     def __init__(self, path: str) -> None:
@@ -62,6 +63,7 @@ class _WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.between = self._encode(_BETWEEN)
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -69,8 +71,12 @@ class _WordTokens(dict):
 
     def learn(self, texts: list[list[str]]) -> None:
         if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
             self.clear()
         new = set().union(*texts).difference(self)
+        again = new & self.older.keys()
+        self.update((word, self.older[word]) for word in again)
+        new -= again
         for word in [word for word in new if _BETWEEN in word]:
             self[word] = self._encode(word).tobytes()
             new.discard(word)
