@@ -3,14 +3,17 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from velofleet.llm import words
 from velofleet.llm.benchmark_overlap import benchmark_overlap
 from velofleet.llm.language_id import fit_languages, identify_languages
 from velofleet.llm.language_model import fit_language_model, score_texts
 from velofleet.llm.near_duplicates import near_duplicate_classes
-from velofleet.llm.quality_ranking import fit_quality, score_quality
+from velofleet.llm.quality_ranking import fit_quality, score_quality, text_features
 from velofleet.llm.repeated_spans import remove_repeated_spans
 from velofleet.llm.source_mixing import mix_sources, source_weights
 from velofleet.llm.toxicity import fit_toxicity, score_toxicity
@@ -172,6 +175,23 @@ def test_quality_ranks_held_out_texts(spark):
     assert all((r.score >= 0.5) == bool(r.quality) for r in found)
 
 
+def test_quality_counts_every_label_and_pair(spark):
+    """More made-up texts than one batch holds, with labels that only partly follow from them."""
+    pick = random.Random(7)
+    rows = [(i, prose(i, 5 + i % 9), int(pick.random() < 0.3 + 0.05 * (i % 9))) for i in range(12_000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_quality(labelled, labelled)
+    features = np.concatenate([text_features(t) for t in words.slices(pa.array([r[1] for r in rows]))])
+    assert model.mean == pytest.approx(features.mean(axis=0, dtype=float), abs=1e-6)
+    good = np.array([r[2] for r in rows], dtype=bool)
+    assert (model.scores(features) >= 0.5).sum() == good.sum()
+    # At the best weights the slope over all pairs is zero but for the ridge.
+    x, raw = model.standardised(features), model.raw(features)
+    lost = 1 / (1 + np.exp(raw[good][:, None] - raw[~good]))
+    slope = (lost.sum(axis=1) @ x[good] - lost.sum(axis=0) @ x[~good]) / lost.size
+    assert np.abs(slope - 1e-3 * model.weights).max() < 1e-3
+
+
 def test_language_model_scores(documents):
     import math
     from collections import Counter
