@@ -147,6 +147,20 @@ def test_hot_vehicle_is_ranked_by_several_tasks(spark, sf_dir, shuffled_joins):
     assert "Partial" in plan[ranked:joined] and "hashpartitioning(vehicle_id" in plan[ranked:joined]
 
 
+def test_whole_rows_are_shuffled_once_for_their_cycle(spark, sf_dir, shuffled_joins):
+    plan = catalog.performance_for_bi(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(vehicle_id" in line]
+    # Buckets and their markers are joined before they meet the rows, which need no join.
+    assert shuffles and plan.count("SortMergeJoin") == 1
+
+
+def test_lines_stay_in_place_while_their_files_are_looked_up(spark, sf_dir, tmp_path, shuffled_joins):
+    store = FleetStore(spark, sf_dir, str(tmp_path / "store"))
+    pending = refresh.pending_lines(store, refresh.RIDE, FleetTables(spark, sf_dir).ride_feed)
+    for rows in (pending, store.new_rows(refresh.RIDE)):
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_positions(spark):
     pick = random.Random(2)
     rows = [(pick.choice("xxxy"), pick.randrange(50), i) for i in range(500)]
