@@ -119,6 +119,36 @@ def test_pieces_hold_the_tokens_of_every_text(spark, documents, rows):
     assert len(sequences) <= math.ceil(total / 512) + 1
 
 
+def test_words_are_looked_up_once_for_many_texts(monkeypatch):
+    """Also if capitals or marks differ, white space is odd, or long texts are cut into parts."""
+    looked_up = []
+
+    class Counted(sequence_packing._WordTokens):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known = Counted(path)
+    monkeypatch.setattr(sequence_packing, "_word_tokens", lambda path: known)
+    texts = ["", " ", "Don't,\tstop\r\nA\x0bb\x0cc\x1cd\x85e\xa0f  g\u2003h", *(prose(i, 500, 40) for i in range(20)), ""]
+    texts += ["Stop stop, STOP. (stop)", "a-'s 'tis it's, x=\u0338 A\u030a, 3.5% <|x|> ΑΣ, \x01a,\x01"]
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    expected = [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+    def found():
+        return [np.frombuffer(ids, "<u4").tolist() for ids in sequence_packing._token_ids(iter(texts), path)]
+
+    assert found() == expected
+    assert len(looked_up) == len(set(looked_up)) < 90
+    assert [word for word in looked_up if "stop" in word.lower()] == ["stop", "(stop"]
+    monkeypatch.setattr(sequence_packing, "SLICE_CHARS", 300)
+    monkeypatch.setattr(sequence_packing, "KNOWN_WORDS", 10)
+    assert found() == expected
+    assert [len(ids) for ids in sequence_packing._token_ids(iter(["", ""]), path)] == [4, 4]
+
+
 def used(plan, room):
     """Pieces placed per length, after checking that every sequence is gapless and fits."""
     filled, placed = {}, {}

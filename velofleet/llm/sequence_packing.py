@@ -17,14 +17,18 @@ and gives every piece the place that the plan holds for its number.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,11 +40,14 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 
 # Texts are tokenised about this many characters at a time.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 22
 # A worker remembers the tokens of at most about twice this many words.
 KNOWN_WORDS = 1 << 19
 # A control character between words that are tokenised together.
 _BETWEEN = "\x01"
+# Where a letter ends and marks begin; an apostrophe can belong to the letters after it.
+_MARKS = string.punctuation.replace("'", "")
+_LETTER_MARK = f"([A-Za-z])([{re.escape(_MARKS)}])"
 
 # Weighing stops once lengths are used this close to their supply, or after so many steps.
 _CLOSE, _STEPS = 0.01, 60
@@ -53,9 +60,11 @@ _UNUSED, _UNUSED_FALL = 1e-8, 0.01
 class _WordTokens(dict):
     """Token bytes of every word met so far, for one tokenizer file.
 
-    Words are what spaces and line ends separate, and no token spans those, so a text has the
-    tokens of its words. Unknown words are tokenised many at a time. When there are too many,
-    those not met again since the last time are forgotten.
+    Words are what ASCII white space separates, and no token spans that, so a text has the
+    tokens of its words. Every word is looked up once for many texts, and unknown words are
+    tokenised together. When there are too many, those not met again since the last time are
+    forgotten. Marks after a letter are words of their own, and capitals are small letters,
+    where these make no difference to the tokenizer.
     """
 
     def __init__(self, path: str) -> None:
@@ -64,16 +73,21 @@ class _WordTokens(dict):
         self.tokenizer.encode_special_tokens = True
         self.between = self._encode(_BETWEEN)
         self.older: dict[str, bytes] = {}
+        self.marks_apart = self._same(*(" ".join(f"a{gap}{m}" for m in _MARKS) for gap in ("", " ")))
+        self.caseless = self._same(" ".join(string.ascii_uppercase), " ".join(string.ascii_lowercase))
 
     def _encode(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, dtype="<u4")
 
-    def learn(self, texts: list[list[str]]) -> None:
+    def _same(self, one: str, other: str) -> bool:
+        return np.array_equal(self._encode(one), self._encode(other))
+
+    def learn(self, words: list[str]) -> None:
         if len(self) > KNOWN_WORDS:
             self.older = dict(self)
             self.clear()
-        new = set().union(*texts).difference(self)
+        new = {word for word in words if word not in self}
         again = new & self.older.keys()
         self.update((word, self.older[word]) for word in again)
         new -= again
@@ -86,12 +100,35 @@ class _WordTokens(dict):
             spans = map(slice, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids) * 4])
             self.update(zip(new, map(ids.tobytes().__getitem__, spans)))
 
+    def of(self, texts: list[str]) -> list[bytes]:
+        """Token bytes of every text."""
+        plain = pa.array(texts, pa.large_string())
+        if self.caseless:
+            plain = pc.ascii_lower(plain)
+        if self.marks_apart:
+            plain = pc.replace_substring_regex(plain, _LETTER_MARK, r"\1 \2")
+        split = pc.ascii_split_whitespace(plain)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(distinct)
+        tokens = [self[word] for word in distinct]
+        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+        starts = lengths.cumsum() - lengths
+        # From the tokens of distinct words, take those of every word in the order of the texts.
+        word = words.indices.to_numpy()
+        ends = np.append(0, lengths[word].cumsum())
+        places = np.repeat(starts[word] - ends[:-1], lengths[word])
+        places += np.arange(len(places))
+        ids = np.frombuffer(b"".join(tokens), dtype="<u4")[places]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        return [ids[start:end].tobytes() for start, end in pairwise(cuts)]
+
 
 _word_tokens = lru_cache(maxsize=1)(_WordTokens)
 
 
-def _parts(texts: Iterator[str]) -> Iterator[tuple[list[list[str]], int]]:
-    """Words of consecutive texts in lists of bounded size, and how many texts end with them.
+def _parts(texts: Iterator[str]) -> Iterator[tuple[list[str], int]]:
+    """Consecutive texts in lists of bounded size, and how many texts end with them.
 
     A longer text is cut at a space, into several lists.
     """
@@ -102,10 +139,10 @@ def _parts(texts: Iterator[str]) -> Iterator[tuple[list[list[str]], int]]:
             cut = text.find(" ", at + SLICE_CHARS)
             if cut < 0:
                 break
-            held.append(text[at:cut].replace("\n", " ").split(" "))
+            held.append(text[at:cut])
             yield held, len(held) - 1
             held, size, at = [], 0, cut
-        held.append(text[at:].replace("\n", " ").split(" "))
+        held.append(text[at:])
         size += len(text) - at
         if size > SLICE_CHARS:
             yield held, len(held)
@@ -119,9 +156,7 @@ def _token_ids(texts: Iterator[str], path: str) -> Iterator[bytes]:
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
     begun = []
     for held, complete in _parts(texts):
-        known.learn(held)
-        for i, text in enumerate(held):
-            ids = b"".join(map(known.__getitem__, text))
+        for i, ids in enumerate(known.of(held)):
             if i >= complete:
                 begun.append(ids)
             else:
@@ -141,7 +176,8 @@ def token_pieces(
     little-endian 32-bit numbers) and, if asked for, ``ids``. Every text ends with the id
     ``END_OF_TEXT``; NULL and empty texts have only that. Names of special tokens in a text
     are ordinary text. Repeated rows are tokenised each. ``tokenizer`` is a file that every
-    task can read, of a vocabulary whose tokens never span spaces or line ends.
+    task can read, of a vocabulary whose tokens never span ASCII white space. It may keep
+    letters and punctuation marks after them together, if it does so for single letters too.
     """
     width = sequence_tokens * 4
 
