@@ -122,6 +122,8 @@ def shuffled_joins(spark):
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
+    # Cached tables keep the plans that they were made with.
+    spark.catalog.clearCache()
     yield
     for name, value in before.items():
         spark.conf.set(name, value)
